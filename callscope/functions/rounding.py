@@ -35,7 +35,11 @@ def ratio(num: Column, den: Column, digits: int, *, scale_by: int = 1,
     d = _as_integer(den, s)
     an, ad = F.abs(n), F.abs(d)
     safe_d = F.when(ad == 0, F.lit(1).cast(_INT)).otherwise(ad)
-    q = F.call_function("div", an, safe_d)
+    # Decimal division is exact to six places; one correction step makes
+    # the floor exact even when that rounding crossed an integer.
+    q = F.floor(an / safe_d).cast(_INT)
+    r = an - q * safe_d
+    q = F.when(r < 0, q - 1).when(r >= safe_d, q + 1).otherwise(q)
     r = an - q * safe_d
     up = (r * 2 > safe_d) | ((r * 2 == safe_d) & (q % 2 == 1))
     q = q + F.when(up, 1).otherwise(0)

@@ -40,7 +40,7 @@ def _parts(text: Column, pattern: str, n: int) -> list[Column]:
 def _seconds(sec: Column, frac: Column) -> Column:
     """Seconds with up to six fraction digits (extra digits are truncated)."""
     frac6 = F.rpad(F.substring(F.coalesce(frac, F.lit("")), 1, 6), 6, "0")
-    return F.concat(sec, F.lit("."), frac6).cast("decimal(8,6)")
+    return F.concat(sec, F.lit("."), frac6).try_cast("decimal(8,6)")
 
 
 def _created_text(created_at: Column) -> Column:
@@ -67,8 +67,8 @@ def parse_created_at(created_at: Column) -> Column:
     """``created_at`` text -> UTC instant (timestamp). Offsets are dropped, not applied."""
     ok, p = _created_parts(created_at)
     ts = F.try_make_timestamp(
-        p[0].cast("int"), p[1].cast("int"), p[2].cast("int"),
-        p[3].cast("int"), p[4].cast("int"), _seconds(p[5], p[6]), F.lit("UTC"),
+        p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"),
+        p[3].try_cast("int"), p[4].try_cast("int"), _seconds(p[5], p[6]), F.lit("UTC"),
     )
     return F.when(ok, ts)
 
@@ -77,8 +77,8 @@ def parse_created_at_wall(created_at: Column) -> Column:
     """``created_at`` text -> the same clock reading as timestamp_ntz (no shift)."""
     ok, p = _created_parts(created_at)
     ts = F.try_make_timestamp_ntz(
-        p[0].cast("int"), p[1].cast("int"), p[2].cast("int"),
-        p[3].cast("int"), p[4].cast("int"), _seconds(p[5], p[6]),
+        p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"),
+        p[3].try_cast("int"), p[4].try_cast("int"), _seconds(p[5], p[6]),
     )
     return F.when(ok, ts)
 
@@ -93,11 +93,11 @@ def parse_start_time(start_time: Column, lenient: bool = False) -> Column:
     pattern = _START_LENIENT if lenient else _START
     p = _parts(s, pattern, 6)
     ts = F.try_make_timestamp_ntz(
-        p[0].cast("int"), p[1].cast("int"), p[2].cast("int"),
-        p[3].cast("int"), p[4].cast("int"), p[5].cast("decimal(8,6)"),
+        p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"),
+        p[3].try_cast("int"), p[4].try_cast("int"), p[5].try_cast("decimal(8,6)"),
     )
     # make_timestamp turns second 60 into the next minute; Python rejects it.
-    in_range = (p[3].cast("int") <= 23) & (p[4].cast("int") <= 59) & (p[5].cast("int") <= 59)
+    in_range = (p[3].try_cast("int") <= 23) & (p[4].try_cast("int") <= 59) & (p[5].try_cast("int") <= 59)
     return F.when(s.rlike(pattern) & in_range, ts)
 
 
@@ -149,9 +149,9 @@ def hour_label_pattern() -> str:
 
 def parse_hour_label(text: Column) -> Column:
     """0-23 hour of a valid 12-hour label (hour 1-12, minute and second 0-59), else null."""
-    h = F.regexp_extract(text, _HOUR_LABEL, 1).cast("int")
-    m = F.regexp_extract(text, _HOUR_LABEL, 2).cast("int")
-    sec = F.regexp_extract(text, _HOUR_LABEL, 3).cast("int")
+    h = F.regexp_extract(text, _HOUR_LABEL, 1).try_cast("int")
+    m = F.regexp_extract(text, _HOUR_LABEL, 2).try_cast("int")
+    sec = F.regexp_extract(text, _HOUR_LABEL, 3).try_cast("int")
     pm = F.regexp_extract(text, _HOUR_LABEL, 4) == "P"
     valid = text.rlike(_HOUR_LABEL) & h.between(1, 12) & m.between(0, 59) & sec.between(0, 59)
     return F.when(valid, (h % 12) + F.when(pm, 12).otherwise(0))
