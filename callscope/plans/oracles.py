@@ -1,17 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
-
-Each ``.sql`` file beside this module is named for the query it states and
-runs over the tables registered as views under their own names. Tests run
-the query and its SQL over the same tables and compare the rows.
-"""
+"""Reference SQL by query name (see ``reference_sql``)."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
-
+from callscope.plans.reference_sql import oracle_sql
 
-def oracle_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+__all__ = ["oracle_sql"]
