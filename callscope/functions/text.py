@@ -22,9 +22,17 @@ NUMERIC_TEXT = (
 )
 
 
+# The same characters as a plain set, for btrim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def utrim(c: Column) -> Column:
-    """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(c, rf"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Strip leading and trailing Unicode white space (no regular expression)."""
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def lit_map(mapping: dict[str, str]) -> Column:

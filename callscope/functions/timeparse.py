@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from callscope.functions.text import utrim
 
-# ISO instant: date, T, time, optional fraction, optional Z or +hh:mm offset.
-_ISO = (
-    r"^(\d{4})-(\d{2})-(\d{2})T([01]\d|2[0-3]):([0-5]\d):([0-5]\d)"
-    r"(?:\.(\d+))?(?:Z|[+-]\d{2}:\d{2})?$"
+# Accepted created_at shapes, after trimming and unwrapping: ISO with T,
+# optional fraction and optional Z / +hh:mm offset; or plain "date time".
+_CREATED_SHAPE = (
+    r"^\d{4}-\d{2}-\d{2}(?:T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?"
+    r"| (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)$"
 )
-# Plain text instant written by SQL-style exporters (UTC).
-_PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)()$"
+_FRACTION = r"^.{19}\.(\d+)"
 # Wall-clock start time, strict form.
-_START = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+_START = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 # Wall-clock start time, lenient form: T or space, unpadded fields.
 _START_LENIENT = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
@@ -33,8 +33,14 @@ FALLBACK_EVENT_TIME = _dt.datetime(2020, 1, 1)
 INDIA_TZ = "Asia/Kolkata"
 
 
-def _parts(text: Column, pattern: str, n: int) -> list[Column]:
-    return [F.regexp_extract(text, pattern, i) for i in range(1, n + 1)]
+def _int_at(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
+
+
+def _fixed_parts(text: Column) -> list[Column]:
+    """Year, month, day, hour, minute of ``yyyy-MM-dd?HH:mm`` text by position."""
+    return [_int_at(text, 1, 4), _int_at(text, 6, 2), _int_at(text, 9, 2),
+            _int_at(text, 12, 2), _int_at(text, 15, 2)]
 
 
 def _seconds(sec: Column, frac: Column) -> Column:
@@ -52,35 +58,21 @@ def _created_text(created_at: Column) -> Column:
 
 def _created_parts(created_at: Column) -> tuple[Column, list[Column]]:
     s = _created_text(created_at)
-    iso = s.rlike(_ISO)
-    plain = s.rlike(_PLAIN)
-    parts = []
-    for i in range(1, 8):
-        parts.append(
-            F.when(iso, F.regexp_extract(s, _ISO, i))
-            .when(plain, F.regexp_extract(s, _PLAIN, i))
-        )
-    return iso | plain, parts
+    ok = s.rlike(_CREATED_SHAPE)
+    secs = _seconds(F.substring(s, 18, 2), F.regexp_extract(s, _FRACTION, 1))
+    return ok, [*_fixed_parts(s), secs]
 
 
 def parse_created_at(created_at: Column) -> Column:
     """``created_at`` text -> UTC instant (timestamp). Offsets are dropped, not applied."""
     ok, p = _created_parts(created_at)
-    ts = F.try_make_timestamp(
-        p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"),
-        p[3].try_cast("int"), p[4].try_cast("int"), _seconds(p[5], p[6]), F.lit("UTC"),
-    )
-    return F.when(ok, ts)
+    return F.when(ok, F.try_make_timestamp(*p, F.lit("UTC")))
 
 
 def parse_created_at_wall(created_at: Column) -> Column:
     """``created_at`` text -> the same clock reading as timestamp_ntz (no shift)."""
     ok, p = _created_parts(created_at)
-    ts = F.try_make_timestamp_ntz(
-        p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"),
-        p[3].try_cast("int"), p[4].try_cast("int"), _seconds(p[5], p[6]),
-    )
-    return F.when(ok, ts)
+    return F.when(ok, F.try_make_timestamp_ntz(*p))
 
 
 def parse_start_time(start_time: Column, lenient: bool = False) -> Column:
@@ -89,16 +81,21 @@ def parse_start_time(start_time: Column, lenient: bool = False) -> Column:
     Strict mode takes exactly ``yyyy-MM-dd HH:mm:ss``. Lenient mode trims the
     text and also accepts a ``T`` separator and unpadded fields.
     """
-    s = utrim(start_time) if lenient else start_time
-    pattern = _START_LENIENT if lenient else _START
-    p = _parts(s, pattern, 6)
+    if not lenient:
+        s = start_time
+        ts = F.try_make_timestamp_ntz(*_fixed_parts(s), F.substring(s, 18, 2).try_cast(
+            "decimal(8,6)"))
+        return F.when(s.rlike(_START), ts)
+    s = utrim(start_time)
+    p = [F.regexp_extract(s, _START_LENIENT, i) for i in range(1, 7)]
     ts = F.try_make_timestamp_ntz(
         p[0].try_cast("int"), p[1].try_cast("int"), p[2].try_cast("int"),
         p[3].try_cast("int"), p[4].try_cast("int"), p[5].try_cast("decimal(8,6)"),
     )
     # make_timestamp turns second 60 into the next minute; Python rejects it.
-    in_range = (p[3].try_cast("int") <= 23) & (p[4].try_cast("int") <= 59) & (p[5].try_cast("int") <= 59)
-    return F.when(s.rlike(pattern) & in_range, ts)
+    in_range = (p[3].try_cast("int") <= 23) & (p[4].try_cast("int") <= 59) & (
+        p[5].try_cast("int") <= 59)
+    return F.when(s.rlike(_START_LENIENT) & in_range, ts)
 
 
 def event_time(start_time: Column, created_at: Column, lenient: bool = False) -> Column:

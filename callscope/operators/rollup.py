@@ -51,7 +51,9 @@ def raw_call_rows(calls: DataFrame) -> DataFrame:
     """One row per distinct call with its raw group keys and per-call counters.
 
     Copies of a document are identical, so ``distinct`` over the call id and
-    its derived values removes them with a hash aggregation.
+    its derived values removes them. Rows are hash-partitioned on the raw
+    group keys first: copies land together (they share every key), and the
+    following raw aggregation needs no second shuffle.
     """
     return calls.select(
         "session_id", "tenant", "event_date", "event_hour",
@@ -61,7 +63,7 @@ def raw_call_rows(calls: DataFrame) -> DataFrame:
         F.coalesce("campaign_flag", F.lit("UNKNOWN")).alias("raw_use_case"),
         F.coalesce("campaign_name", F.lit("UNKNOWN")).alias("raw_campaign"),
         "duration_sec", "connected", "outcome",
-    ).distinct()
+    ).repartition(*RAW_KEYS).distinct()
 
 
 def raw_rollup_of_calls(calls: DataFrame) -> DataFrame:
@@ -98,11 +100,33 @@ def hourly_rollup(campaign: DataFrame) -> DataFrame:
     return campaign.groupBy(*ROLLUP_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
+def hourly_rollup_from_raw(raw: DataFrame,
+                           vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Raw groups -> stored hourly rollup in one aggregation on the cleaned key.
+
+    Every call with a success or failure outcome is also disposed, so
+    ``disposed >= success + failure`` holds in every group and ``other`` of
+    the summed row equals the sum of the campaigns' ``other``; the campaign
+    level can be skipped.
+    """
+    cleaned = with_clean_dimensions(
+        raw, vocabulary, state="raw_state", region="raw_region", language="raw_language",
+        flag="raw_use_case", name="raw_campaign",
+    )
+    sums = cleaned.groupBy(*ROLLUP_KEYS).agg(
+        *[F.sum(c).alias(c) for c in
+          ("total", "connected", "disposed", "duration_sec", "success", "failure")]
+    )
+    return sums.withColumns({
+        "other": F.greatest(F.col("disposed") - F.col("success") - F.col("failure"), F.lit(0)),
+        "listen": F.col("success") + F.col("failure"),
+    }).select(*ROLLUP_KEYS, *COUNTERS)
+
+
 def hourly_rollup_from_sessions(docs: DataFrame, lenient: bool = False,
                                 vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Session documents -> stored hourly rollup."""
-    raw = raw_hourly_rollup(docs, lenient, vocabulary)
-    return hourly_rollup(campaign_hourly_rollup(raw, vocabulary))
+    return hourly_rollup_from_raw(raw_hourly_rollup(docs, lenient, vocabulary), vocabulary)
 
 
 def rollup_rates(rollup: DataFrame) -> DataFrame:
