@@ -129,13 +129,13 @@ def clean_sessions(docs: DataFrame, lenient: bool = False,
     return calls.select(*CLEAN_COLUMNS).distinct()
 
 
-def write_clean_sessions(clean: DataFrame, path: str, salt_buckets: int = 16) -> None:
+def write_clean_sessions(clean: DataFrame, path: str) -> None:
     """Write the cleaned call table partitioned by tenant and event date.
 
-    Rows are clustered by (tenant, event_date, a hash bucket of session_id)
-    so each partition folder is written by a few tasks even for a tenant that
-    holds a large share of all calls.
+    The ``rebalance`` hint lets adaptive execution size the write tasks from
+    runtime statistics: small (tenant, date) groups are coalesced into one
+    file, and a large group (a tenant holding a big share of all calls) is
+    split across several tasks instead of landing in one.
     """
-    bucket = F.pmod(F.xxhash64("session_id"), F.lit(salt_buckets))
-    (clean.repartition("tenant", "event_date", bucket)
+    (clean.hint("rebalance", "tenant", "event_date")
      .write.mode("overwrite").partitionBy("tenant", "event_date").parquet(path))
