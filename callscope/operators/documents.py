@@ -1,9 +1,9 @@
 """Assembly of the dashboard and billing report documents.
 
-A document is one row of struct, array and map columns. Each part is a
-single-row aggregate (``collect_list`` of small, already aggregated tables,
-sorted with ``array_sort``), and the parts are put side by side with joins
-of single-row frames. Only finished report rows are collected this way; the
+A document is one row of struct, array and map columns built from already
+aggregated rows (``collect_list`` then ``array_sort``). The dashboard reads
+the rollup once: every grouping is a keyed projection of the same rows,
+aggregated together. Only finished report rows are collected this way; the
 flat tables remain the scalable interface.
 """
 
@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions import rounding as R
 from callscope.functions import timeparse as T
 from callscope.operators import calendar as CAL
 from callscope.operators import dashboard as D
@@ -30,48 +31,156 @@ def _side_by_side(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.join(F.broadcast(b), how="inner", on=F.lit(True)), frames)
 
 
-def _sorted_array(df: DataFrame, name: str, sort_fields: list[str], fields: list[str]) -> DataFrame:
-    """One row: ``name`` = array of struct(fields) sorted by ``sort_fields``."""
-    all_fields = sort_fields + [f for f in fields if f not in sort_fields]
-    arr = F.array_sort(F.collect_list(F.struct(*all_fields)))
-    keep = F.transform(arr, lambda x: F.struct(*[x[f].alias(f) for f in fields]))
-    return df.agg(F.coalesce(keep, F.array()).alias(name))
+_NULL_TEXT = F.lit(None).cast("string")
+_NULL_DATE = F.lit(None).cast("date")
+_SUMS = ["total", "connected", "success", "failure", "other", "disposed"]
 
 
-def _series_map(df: DataFrame, name: str, sort_fields: list[str], fields: list[str]) -> DataFrame:
-    """One row: ``name`` = map tenant -> array of struct(fields) sorted by ``sort_fields``."""
-    all_fields = sort_fields + [f for f in fields if f not in sort_fields]
-    arr = F.array_sort(F.collect_list(F.struct(*all_fields)))
-    per = df.groupBy("tenant").agg(
-        F.transform(arr, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias("_rows")
-    )
-    return per.agg(
-        F.map_from_entries(_sorted_by(F.collect_list(F.struct("tenant", "_rows")), "tenant"))
-        .alias(name)
+def _part(r: DataFrame, part: str, where: Column | None = None, name: Column = _NULL_TEXT,
+          date: Column = _NULL_DATE, hour: Column = _NULL_TEXT) -> DataFrame:
+    rows = r if where is None else r.where(where)
+    return rows.select(
+        F.lit(part).alias("part"), name.alias("k_name"), date.alias("k_date"),
+        hour.alias("k_hour"), *_SUMS, F.col("duration_sec").cast("decimal(38,6)").alias("dur"),
     )
 
 
-def dashboard_document(r: DataFrame, as_of: Column) -> DataFrame:
-    """The dashboard document over recleaned rollup rows ``r``."""
-    std = D.STANDARD
-    kpis = D.dashboard_kpis(r)
+def _dashboard_sums(r: DataFrame) -> DataFrame:
+    """Every dashboard grouping in one pass: a union of keyed projections, one aggregation."""
+    dated = F.col("date").isNotNull()
     parts = [
-        kpis.select(F.struct(*kpis.columns).alias("kpis")),
-        _sorted_array(D.company_breakdown(r), "company", ["name"],
-                      ["name", *std, "mht", "listen", "durationH"]),
-        _sorted_array(D.region_breakdown(r), "region", ["name"], ["name", *std]),
-        _sorted_array(D.use_case_breakdown(r), "usecase", ["name"], ["name", *std]),
-        _sorted_array(D.language_breakdown(r), "language", ["name"], ["name", *std]),
-        _sorted_array(D.date_trend(r), "date", ["date"], ["d", *std]),
-        _sorted_array(D.hour_profile(r), "hour", ["sort_hour", "h", "hour_text"], ["h", *std]),
-        _series_map(D.company_date_series(r), "compDateData", ["date"],
-                    ["d", "total", "connected", "positive", "durationH"]),
-        _series_map(D.company_hour_series(r), "compHourData", ["sort_hour", "h", "hour_text"],
-                    ["h", "total", "connected", "positive", "durationH"]),
+        _part(r, "kpis"),
+        _part(r, "company", name=F.col("company_name")),
+        _part(r, "region", F.col("region").isNotNull() & ~F.col("region").isin("", "UNKNOWN"),
+              name=F.col("region")),
+        _part(r, "usecase", F.col("use_case") != "UNKNOWN", name=F.col("use_case")),
+        _part(r, "language", name=F.col("language")),
+        _part(r, "date", dated, date=F.col("date")),
+        _part(r, "hour", F.col("hour_text").rlike(T.hour_label_pattern()), hour=F.col("hour_text")),
+        _part(r, "compDate", dated, name=F.col("company_name"), date=F.col("date")),
+        _part(r, "compHour", dated & F.col("hour_text").isNotNull(), name=F.col("company_name"),
+              hour=F.col("hour_text")),
+    ]
+    union = reduce(DataFrame.unionByName, parts)
+    return union.groupBy("part", "k_name", "k_date", "k_hour").agg(
+        *[F.sum(c).alias(c) for c in _SUMS], F.sum("dur").alias("dur"))
+
+
+def _std_fields(x, conn_den: Column | None = None) -> list[Column]:
+    return [
+        x["total"].alias("total"), x["connected"].alias("connected"),
+        x["positive"].alias("positive"), x["negative"].alias("negative"),
+        x["other"].alias("other"), x["disposed"].alias("disposed"),
+        R.capped(R.pct(x["positive"], x["connected"])).alias("success"),
+        R.capped(R.pct(x["disposed"], x["connected"])).alias("efficiencyRate"),
+        R.pct(x["connected"], conn_den if conn_den is not None else x["total"]).alias("connPct"),
     ]
+
+
+def _sorted_by_fields(arr: Column, fields: list[str]) -> Column:
+    """Sort an array of structs by several orderable fields, in order."""
+    def cmp(a, b):
+        out = F.lit(0)
+        for f in reversed(fields):
+            out = F.when(a[f] < b[f], -1).when(a[f] > b[f], 1).otherwise(out)
+        return out
+    return F.array_sort(arr, cmp)
+
+
+def dashboard_document(r: DataFrame, as_of: Column) -> DataFrame:
+    """The dashboard document over recleaned rollup rows ``r``, in one pass over ``r``.
+
+    Three aggregations: sums per dashboard key, rows collected per part (and
+    per tenant for the two series), and the final single-row document.
+    """
+    g = _dashboard_sums(r).select(
+        "part", "k_name", "k_date", "k_hour", "total", "connected",
+        F.col("success").alias("positive"), F.col("failure").alias("negative"), "other",
+        "disposed", "dur",
+        T.short_hour_label(F.col("k_hour")).alias("h"),
+        F.coalesce(T.parse_hour_label(F.col("k_hour")), F.lit(99)).cast("int").alias("sort_hour"),
+        T.day_label(F.col("k_date")).alias("d"),
+    )
+    series = F.col("part").isin("compDate", "compHour")
+    per = g.groupBy("part", F.when(series, F.col("k_name")).alias("tenant")).agg(
+        F.collect_list(F.struct(*[c for c in g.columns if c != "part"])).alias("rows"))
+
+    def rows_of(part: str) -> Column:
+        return F.max(F.when(F.col("part") == part, F.col("rows")))
+
+    def series_of(part: str) -> Column:
+        return F.map_from_entries(_sorted_by(F.collect_list(
+            F.when(F.col("part") == part, F.struct("tenant", "rows"))), "tenant"))
+
+    doc = per.agg(
+        *[rows_of(p).alias(f"p_{p}") for p in ("kpis", "company", "region", "usecase",
+                                                "language", "date", "hour")],
+        series_of("compDate").alias("p_compDate"), series_of("compHour").alias("p_compHour"),
+    )
+    empty = F.array()
+
+    def arr(name: str) -> Column:
+        return F.coalesce(F.col(f"p_{name}"), empty)
+
+    kpi = arr("kpis")[0]
+    kpi_connected = F.coalesce(kpi["connected"], F.lit(0)).cast("long")
+    total_calls = F.coalesce(kpi["total"], F.lit(0)).cast("long")
+    positive = F.coalesce(kpi["positive"], F.lit(0)).cast("long")
+    negative = F.coalesce(kpi["negative"], F.lit(0)).cast("long")
+    disposed = F.coalesce(kpi["disposed"], F.lit(0)).cast("long")
+    hours2 = R.ratio(F.coalesce(kpi["dur"], F.lit(0)), F.lit(3600), 2, fractional=True)
+    companies = F.size(F.filter(arr("company"), lambda x: x["total"] > 0)).cast("long")
+    kpis = F.struct(
+        total_calls.alias("total_calls"), kpi_connected.alias("connected_calls"),
+        R.pct(kpi_connected, total_calls).alias("connect_rate"),
+        F.bround(hours2.cast("decimal(38,2)"), 1).cast("double").alias("total_hours"),
+        positive.alias("positive"), negative.alias("negative"),
+        F.coalesce(kpi["other"], F.lit(0)).cast("long").alias("other"), disposed.alias("disposed"),
+        R.pct(disposed, kpi_connected).alias("efficiency_rate"),
+        (positive + negative).alias("listen_count"),
+        R.pct(positive + negative, kpi_connected).alias("listen_rate"),
+        companies.alias("companies_count"),
+    )
+
+    def named(part: str, extra=None, where=None, name=None, conn_den=None) -> Column:
+        rows = arr(part) if where is None else F.filter(arr(part), where)
+        rows = _sorted_by_fields(F.transform(rows, lambda x: F.struct(
+            (name(x) if name else x["k_name"]).alias("name"), x["total"].alias("total"),
+            x["connected"].alias("connected"), x["positive"].alias("positive"),
+            x["negative"].alias("negative"), x["other"].alias("other"),
+            x["disposed"].alias("disposed"), x["dur"].alias("dur"))), ["name"])
+        return F.transform(rows, lambda x: F.struct(
+            x["name"].alias("name"), *_std_fields(x, conn_den), *(extra(x) if extra else [])))
+
+    company = named(
+        "company", where=lambda x: x["total"] > 0,
+        extra=lambda x: [R.ratio(x["dur"], x["connected"], 1, fractional=True).alias("mht"),
+                         (x["positive"] + x["negative"]).alias("listen"),
+                         R.ratio(x["dur"], F.lit(3600), 2, fractional=True).alias("durationH")])
+    language = named("language", where=lambda x: x["k_name"] != "unknown",
+                     name=lambda x: D.title_case(x["k_name"]), conn_den=kpi_connected)
+    date = F.transform(_sorted_by_fields(arr("date"), ["k_date"]),
+                       lambda x: F.struct(x["d"].alias("d"), *_std_fields(x)))
+    hour = F.transform(_sorted_by_fields(arr("hour"), ["sort_hour", "h", "k_hour"]),
+                       lambda x: F.struct(x["h"].alias("h"), *_std_fields(x)))
+
+    def series(col: str, label: str, order: list[str]) -> Column:
+        return F.transform_values(F.col(col), lambda _, v: F.transform(
+            _sorted_by_fields(v, order), lambda x: F.struct(
+                x[label].alias(label), x["total"].alias("total"),
+                x["connected"].alias("connected"), x["positive"].alias("positive"),
+                R.ratio(x["dur"], F.lit(3600), 2, fractional=True).alias("durationH"))))
+
     stamp = F.concat(F.date_format(T.india_wall_clock(as_of), "yyyy-MM-dd HH:mm:ss"),
                      F.lit(" IST"))
-    return _side_by_side(parts).withColumn("last_updated", stamp)
+    return doc.select(
+        kpis.alias("kpis"), company.alias("company"), named("region").alias("region"),
+        named("usecase").alias("usecase"), language.alias("language"), date.alias("date"),
+        hour.alias("hour"),
+        series("p_compDate", "d", ["k_date"]).alias("compDateData"),
+        series("p_compHour", "h", ["sort_hour", "h", "k_hour"]).alias("compHourData"),
+        stamp.alias("last_updated"),
+    )
 
 
 def billing_document(*, run_at: Column, ref_date: Column, periods: DataFrame,

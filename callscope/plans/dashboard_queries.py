@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import dashboard as D
@@ -80,17 +79,12 @@ def build_dashboard_document(spark: SparkSession, r: DataFrame,
                              out_dir: str | None = None) -> DataFrame:
     """Assemble the dashboard document, write it as one JSON file and read it back.
 
-    The rollup rows feed about ten aggregations, so they are persisted (memory
-    and disk) for the duration of the write instead of being read and
-    recleaned once per part.
+    The document is built in one pass over the rollup rows (see
+    ``operators.documents.dashboard_document``).
     """
-    r = r.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        doc = DOC.dashboard_document(r, instant_lit(as_of))
-        out = out_dir or join_path(new_work_dir(spark, "dashboard"), "dashboard.json")
-        write_json_document(doc, out)
-    finally:
-        r.unpersist()
+    doc = DOC.dashboard_document(r, instant_lit(as_of))
+    out = out_dir or join_path(new_work_dir(spark, "dashboard"), "dashboard.json")
+    write_json_document(doc, out)
     return read_json_document(doc, out)
 
 
