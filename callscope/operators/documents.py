@@ -66,15 +66,12 @@ def _dashboard_sums(r: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in _SUMS], F.sum("dur").alias("dur"))
 
 
-def _std_fields(x, conn_den: Column | None = None) -> list[Column]:
-    return [
-        x["total"].alias("total"), x["connected"].alias("connected"),
-        x["positive"].alias("positive"), x["negative"].alias("negative"),
-        x["other"].alias("other"), x["disposed"].alias("disposed"),
-        R.capped(R.pct(x["positive"], x["connected"])).alias("success"),
-        R.capped(R.pct(x["disposed"], x["connected"])).alias("efficiencyRate"),
-        R.pct(x["connected"], conn_den if conn_den is not None else x["total"]).alias("connPct"),
-    ]
+_STD = ["total", "connected", "positive", "negative", "other", "disposed", "success",
+        "efficiencyRate", "connPct"]
+
+
+def _fields(x, names: list[str]) -> list[Column]:
+    return [x[n].alias(n) for n in names]
 
 
 def _sorted_by_fields(arr: Column, fields: list[str]) -> Column:
@@ -90,13 +87,27 @@ def _sorted_by_fields(arr: Column, fields: list[str]) -> Column:
 def dashboard_document(r: DataFrame, as_of: Column) -> DataFrame:
     """The dashboard document over recleaned rollup rows ``r``, in one pass over ``r``.
 
-    Three aggregations: sums per dashboard key, rows collected per part (and
-    per tenant for the two series), and the final single-row document.
+    Three aggregations: sums per dashboard key (every metric is computed on
+    these rows as plain columns), rows collected per part (and per tenant for
+    the two series), and the final single-row document, which only arranges
+    fields.
     """
+    dur = F.col("dur")
+    positive, negative = F.col("success"), F.col("failure")
     g = _dashboard_sums(r).select(
         "part", "k_name", "k_date", "k_hour", "total", "connected",
-        F.col("success").alias("positive"), F.col("failure").alias("negative"), "other",
-        "disposed", "dur",
+        positive.alias("positive"), negative.alias("negative"), "other", "disposed",
+        R.capped(R.pct(positive, F.col("connected"))).alias("success"),
+        R.capped(R.pct(F.col("disposed"), F.col("connected"))).alias("efficiencyRate"),
+        R.pct(F.col("connected"), F.col("total")).alias("connPct"),
+        R.ratio(dur, F.col("connected"), 1, fractional=True).alias("mht"),
+        (positive + negative).alias("listen"),
+        R.ratio(dur, F.lit(3600), 2, fractional=True).alias("durationH"),
+        F.bround(R.ratio(dur, F.lit(3600), 2, fractional=True).cast("decimal(38,2)"), 1)
+        .cast("double").alias("total_hours"),
+        R.pct(F.col("disposed"), F.col("connected")).alias("efficiency_rate"),
+        R.pct(positive + negative, F.col("connected")).alias("listen_rate"),
+        D.title_case(F.col("k_name")).alias("title"),
         T.short_hour_label(F.col("k_hour")).alias("h"),
         F.coalesce(T.parse_hour_label(F.col("k_hour")), F.lit(99)).cast("int").alias("sort_hour"),
         T.day_label(F.col("k_date")).alias("d"),
@@ -123,62 +134,53 @@ def dashboard_document(r: DataFrame, as_of: Column) -> DataFrame:
         return F.coalesce(F.col(f"p_{name}"), empty)
 
     kpi = arr("kpis")[0]
-    kpi_connected = F.coalesce(kpi["connected"], F.lit(0)).cast("long")
-    total_calls = F.coalesce(kpi["total"], F.lit(0)).cast("long")
-    positive = F.coalesce(kpi["positive"], F.lit(0)).cast("long")
-    negative = F.coalesce(kpi["negative"], F.lit(0)).cast("long")
-    disposed = F.coalesce(kpi["disposed"], F.lit(0)).cast("long")
-    hours2 = R.ratio(F.coalesce(kpi["dur"], F.lit(0)), F.lit(3600), 2, fractional=True)
-    companies = F.size(F.filter(arr("company"), lambda x: x["total"] > 0)).cast("long")
+
+    def k(field: str, typ: str = "long") -> Column:
+        return F.coalesce(kpi[field], F.lit(0)).cast(typ)
+
     kpis = F.struct(
-        total_calls.alias("total_calls"), kpi_connected.alias("connected_calls"),
-        R.pct(kpi_connected, total_calls).alias("connect_rate"),
-        F.bround(hours2.cast("decimal(38,2)"), 1).cast("double").alias("total_hours"),
-        positive.alias("positive"), negative.alias("negative"),
-        F.coalesce(kpi["other"], F.lit(0)).cast("long").alias("other"), disposed.alias("disposed"),
-        R.pct(disposed, kpi_connected).alias("efficiency_rate"),
-        (positive + negative).alias("listen_count"),
-        R.pct(positive + negative, kpi_connected).alias("listen_rate"),
-        companies.alias("companies_count"),
+        k("total").alias("total_calls"), k("connected").alias("connected_calls"),
+        k("connPct", "double").alias("connect_rate"),
+        k("total_hours", "double").alias("total_hours"),
+        k("positive").alias("positive"), k("negative").alias("negative"),
+        k("other").alias("other"), k("disposed").alias("disposed"),
+        k("efficiency_rate", "double").alias("efficiency_rate"),
+        k("listen").alias("listen_count"), k("listen_rate", "double").alias("listen_rate"),
+        F.size(F.filter(arr("company"), lambda x: x["total"] > 0)).cast("long")
+        .alias("companies_count"),
     )
 
-    def named(part: str, extra=None, where=None, name=None, conn_den=None) -> Column:
+    def named(part: str, names: list[str], where=None) -> Column:
         rows = arr(part) if where is None else F.filter(arr(part), where)
-        rows = _sorted_by_fields(F.transform(rows, lambda x: F.struct(
-            (name(x) if name else x["k_name"]).alias("name"), x["total"].alias("total"),
-            x["connected"].alias("connected"), x["positive"].alias("positive"),
-            x["negative"].alias("negative"), x["other"].alias("other"),
-            x["disposed"].alias("disposed"), x["dur"].alias("dur"))), ["name"])
-        return F.transform(rows, lambda x: F.struct(
-            x["name"].alias("name"), *_std_fields(x, conn_den), *(extra(x) if extra else [])))
-
-    company = named(
-        "company", where=lambda x: x["total"] > 0,
-        extra=lambda x: [R.ratio(x["dur"], x["connected"], 1, fractional=True).alias("mht"),
-                         (x["positive"] + x["negative"]).alias("listen"),
-                         R.ratio(x["dur"], F.lit(3600), 2, fractional=True).alias("durationH")])
-    language = named("language", where=lambda x: x["k_name"] != "unknown",
-                     name=lambda x: D.title_case(x["k_name"]), conn_den=kpi_connected)
+        return F.transform(_sorted_by_fields(rows, ["k_name"]), lambda x: F.struct(
+            x["k_name"].alias("name"), *_fields(x, names)))
+
+    language = F.transform(
+        _sorted_by_fields(F.filter(arr("language"), lambda x: x["k_name"] != "unknown"),
+                          ["title"]),
+        lambda x: F.struct(x["title"].alias("name"), *_fields(x, _STD[:-1]),
+                           R.pct(x["connected"], k("connected")).alias("connPct")))
     date = F.transform(_sorted_by_fields(arr("date"), ["k_date"]),
-                       lambda x: F.struct(x["d"].alias("d"), *_std_fields(x)))
+                       lambda x: F.struct(x["d"].alias("d"), *_fields(x, _STD)))
     hour = F.transform(_sorted_by_fields(arr("hour"), ["sort_hour", "h", "k_hour"]),
-                       lambda x: F.struct(x["h"].alias("h"), *_std_fields(x)))
+                       lambda x: F.struct(x["h"].alias("h"), *_fields(x, _STD)))
 
-    def series(col: str, label: str, order: list[str]) -> Column:
+    def series_rows(col: str, label: str, order: list[str]) -> Column:
         return F.transform_values(F.col(col), lambda _, v: F.transform(
             _sorted_by_fields(v, order), lambda x: F.struct(
-                x[label].alias(label), x["total"].alias("total"),
-                x["connected"].alias("connected"), x["positive"].alias("positive"),
-                R.ratio(x["dur"], F.lit(3600), 2, fractional=True).alias("durationH"))))
+                x[label].alias(label),
+                *_fields(x, ["total", "connected", "positive", "durationH"]))))
 
     stamp = F.concat(F.date_format(T.india_wall_clock(as_of), "yyyy-MM-dd HH:mm:ss"),
                      F.lit(" IST"))
     return doc.select(
-        kpis.alias("kpis"), company.alias("company"), named("region").alias("region"),
-        named("usecase").alias("usecase"), language.alias("language"), date.alias("date"),
-        hour.alias("hour"),
-        series("p_compDate", "d", ["k_date"]).alias("compDateData"),
-        series("p_compHour", "h", ["sort_hour", "h", "k_hour"]).alias("compHourData"),
+        kpis.alias("kpis"),
+        named("company", [*_STD, "mht", "listen", "durationH"],
+              where=lambda x: x["total"] > 0).alias("company"),
+        named("region", _STD).alias("region"), named("usecase", _STD).alias("usecase"),
+        language.alias("language"), date.alias("date"), hour.alias("hour"),
+        series_rows("p_compDate", "d", ["k_date"]).alias("compDateData"),
+        series_rows("p_compHour", "h", ["sort_hour", "h", "k_hour"]).alias("compHourData"),
         stamp.alias("last_updated"),
     )
 
