@@ -31,14 +31,15 @@ def _side_by_side(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.join(F.broadcast(b), how="inner", on=F.lit(True)), frames)
 
 
-_NULL_TEXT = F.lit(None).cast("string")
-_NULL_DATE = F.lit(None).cast("date")
 _SUMS = ["total", "connected", "success", "failure", "other", "disposed"]
 
 
-def _part(r: DataFrame, part: str, where: Column | None = None, name: Column = _NULL_TEXT,
-          date: Column = _NULL_DATE, hour: Column = _NULL_TEXT) -> DataFrame:
+def _part(r: DataFrame, part: str, where: Column | None = None, name: Column | None = None,
+          date: Column | None = None, hour: Column | None = None) -> DataFrame:
     rows = r if where is None else r.where(where)
+    name = name if name is not None else F.lit(None).cast("string")
+    date = date if date is not None else F.lit(None).cast("date")
+    hour = hour if hour is not None else F.lit(None).cast("string")
     return rows.select(
         F.lit(part).alias("part"), name.alias("k_name"), date.alias("k_date"),
         hour.alias("k_hour"), *_SUMS, F.col("duration_sec").cast("decimal(38,6)").alias("dur"),
