@@ -41,3 +41,13 @@ def _join(root: str, *parts: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     return _join(root, *parts)
+
+
+def materialize(df):
+    """Write a small intermediate result to the checkpoint folder and cut its lineage.
+
+    Used for per-run tables (tenants, branches, chosen executions) that several
+    later steps read, so they are computed once instead of once per use.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
