@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import dashboard as D
 from callscope.operators import documents as DOC
+from callscope.operators import incremental as I
+from callscope.operators.rollup import rollup_rates
+from callscope.sources import rollup_text as RT
 from callscope.operators.incremental import instant_lit
 from callscope.plans.common import SESSION_AS_OF, Tables
 from callscope.runtime import join_path, new_work_dir
@@ -99,3 +102,17 @@ def dashboard_rebuild_job(spark: SparkSession, base_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Rebuild the dashboard document from the stored rollup export alone."""
     return build_dashboard_document(spark, recleaned(spark, base_dir), as_of, out_dir)
+
+
+def write_rollup_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the stored rollup (duplicate keys summed) as the 21-column CSV, read back typed.
+
+    The export carries the six derived rate and duration columns; reading it
+    back by header gives the stored text columns again, so the round trip is
+    checked by comparing with the merged rollup.
+    """
+    stored = I.stored_as_counters(Tables(spark, base_dir).typed_rollup())
+    merged = I.merge_rollups(stored, stored.limit(0))
+    out = out_dir or join_path(new_work_dir(spark, "rollup-csv"), "rollup.csv")
+    RT.write_rollup_csv(rollup_rates(merged), out)
+    return RT.typed_rollup(RT.read_rollup_csv(spark, out)).select(*TYPED_COLUMNS)

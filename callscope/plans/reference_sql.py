@@ -304,6 +304,15 @@ r AS (
 """
 
 READ_ROLLUP_CSV = TYPED_ROLLUP + "SELECT * FROM typed"
+
+WRITE_ROLLUP_CSV = TYPED_ROLLUP + """
+SELECT company_name, state, use_case, language, region, date_text, hour_text, any_value(date) AS date,
+  sum(total)::BIGINT AS total, sum(connected)::BIGINT AS connected,
+  CAST(sum(CAST(duration_sec AS DECIMAL(38,6))) AS DOUBLE) AS duration_sec,
+  sum(success)::BIGINT AS success, sum(failure)::BIGINT AS failure,
+  sum(other)::BIGINT AS other, sum(disposed)::BIGINT AS disposed
+FROM typed GROUP BY company_name, state, use_case, language, region, date_text, hour_text
+"""
 RECLEAN_ROLLUP = TYPED_ROLLUP + "SELECT * FROM r"
 
 _SUMS = """sum(total)::BIGINT AS total, sum(connected)::BIGINT AS connected,
@@ -618,7 +627,7 @@ JOIN chosen USING (tenant, execution_id)
 def oracle_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     names = [
-        "SCAN_SESSIONS", "SESSION_CREATED_AT", "SESSION_EVENT_TIME", "SESSION_TIME_BUCKETS",
+        "SCAN_SESSIONS", "WRITE_ROLLUP_CSV", "SESSION_CREATED_AT", "SESSION_EVENT_TIME", "SESSION_TIME_BUCKETS",
         "SESSION_DURATION", "SESSION_CONNECTED", "SESSION_OUTCOME", "CLEAN_LANGUAGE",
         "CLEAN_REGION", "CLEAN_STATE", "CLEAN_USE_CASE", "INFER_GEO_FROM_LANGUAGE",
         "RAW_HOURLY_ROLLUP", "CAMPAIGN_HOURLY_ROLLUP", "HOURLY_ROLLUP", "ROLLUP_RATES",

@@ -63,7 +63,9 @@ def read_rollup_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Headers are trimmed; columns absent from an older export read as null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("multiLine", True).csv(path))
     renamed = raw.select([F.col(f"`{c}`").alias(c.strip()) for c in raw.columns])
     present = set(renamed.columns)
     return renamed.select([
@@ -117,4 +119,6 @@ def export_frame(rollup: DataFrame) -> DataFrame:
 def write_rollup_csv(rollup_with_rates: DataFrame, path: str) -> None:
     """Write the rollup export as UTF-8 CSV with the fixed 21-column header."""
     (export_frame(rollup_with_rates).write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8").csv(path))
+     .option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
