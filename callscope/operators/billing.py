@@ -92,9 +92,22 @@ def after_parts(year: Column, month: Column, day: Column, since: Column) -> Colu
 
 # ------------------------------------------------------------------- ledgers
 
+def _dated_once(docs: DataFrame) -> DataFrame:
+    """Dated documents, each document once.
+
+    Copies of a document share its tenant and date, so partitioning on
+    (tenant, date) puts them together: the ``distinct`` and the following
+    per-day aggregation run after a single shuffle.
+    """
+    return with_doc_date(docs).repartition("tenant", "date").distinct()
+
+
 def daily_call_ledger(call_flat: DataFrame) -> DataFrame:
-    """Dated call documents summed per (tenant, date); null measures count as 0."""
-    g = with_doc_date(call_flat).groupBy("tenant", "date").agg(
+    """Dated call documents summed per (tenant, date); null measures count as 0.
+
+    ``call_flat`` may hold repeated documents; each counts once.
+    """
+    g = _dated_once(call_flat).groupBy("tenant", "date").agg(
         F.sum(F.coalesce("total_calls", F.lit(0))).cast("long").alias("calls"),
         F.sum(F.coalesce(F.col("total_cost").cast(MONEY), F.lit(0))).alias("cost"),
         F.sum(F.coalesce("total_duration_seconds", F.lit(0))).cast("long").alias("duration_sec"),
@@ -108,8 +121,8 @@ def sms_doc_cost(total_cost: Column, production_cost: Column) -> Column:
 
 
 def daily_sms_ledger(sms_flat: DataFrame) -> DataFrame:
-    """Dated SMS documents summed per (tenant, date)."""
-    return with_doc_date(sms_flat).groupBy("tenant", "date").agg(
+    """Dated SMS documents summed per (tenant, date); each document counts once."""
+    return _dated_once(sms_flat).groupBy("tenant", "date").agg(
         F.sum(sms_doc_cost(F.col("total_cost"), F.col("total_production_cost"))).alias("cost"),
         F.sum(F.coalesce("total_sms_count", F.lit(0))).cast("long").alias("sms_count"),
         F.sum(F.coalesce("total_sms_units", F.lit(0))).cast("long").alias("sms_units"),

@@ -49,10 +49,10 @@ class Tables:
         return B.scan_sms_billing(self.sms_billing)
 
     def call_ledger(self) -> DataFrame:
-        return B.daily_call_ledger(self.call_docs())
+        return B.daily_call_ledger(B.flat_call_billing(self.call_billing))
 
     def sms_ledger(self) -> DataFrame:
-        return B.daily_sms_ledger(self.sms_docs())
+        return B.daily_sms_ledger(B.flat_sms_billing(self.sms_billing))
 
     def typed_rollup(self) -> DataFrame:
         return typed_rollup(self.rollup_store)
