@@ -53,6 +53,20 @@ def select_tenants(discovered: DataFrame, include: list[str] | None = None,
     return discovered.select("tenant").distinct().where(~F.col("tenant").isin(*dropped))
 
 
+def active_tenants(candidates: DataFrame, include: list[str] | None = None,
+                   exclude: list[str] | None = None) -> DataFrame:
+    """Candidate tenants (with sessions or state) that a run covers, by the same lists.
+
+    Unlike ``select_tenants``, an included tenant with neither sessions nor
+    state is not added.
+    """
+    t = candidates.select("tenant").distinct()
+    if include:
+        return t.where(F.col("tenant").isin(*dict.fromkeys(include)))
+    dropped = list(dict.fromkeys([*(exclude or []), *SYSTEM_TENANTS]))
+    return t.where(~F.col("tenant").isin(*dropped))
+
+
 # --------------------------------------------------------------- executions
 
 def new_executions(executions: DataFrame, run_state: DataFrame, done: DataFrame,
@@ -212,7 +226,8 @@ def ledger_cutoffs(snapshot: DataFrame, ref_date: Column | None, days: int = REF
         hwm = pairs.select("tenant", "channel").distinct().join(hwm, ["tenant", "channel"], "left")
     mark = F.col("last_active_date")
     if ref_date is not None:
-        mark = F.least(mark, ref_date)
+        # least() skips nulls; a pair without a mark must keep a null cutoff.
+        mark = F.when(mark.isNotNull(), F.least(mark, ref_date))
     return hwm.select("tenant", "channel", F.col("last_active_date").alias("mark_before"),
                       F.date_sub(mark, days).alias("since"))
 

@@ -108,18 +108,17 @@ def run_hourly_job(spark: SparkSession, tables: Tables, store: SessionStore,
     DQ.build_dashboard_document(spark, D.reclean_rollup(_as_typed(new_rollup)), as_of,
                                 store.export_path(version, "dashboard"))
 
-    with_sessions = tables.call_sessions.select("tenant").distinct().join(
-        tenants, "tenant", "left_semi")
-    had_state = state.select("tenant").distinct().join(tenants, "tenant", "left_semi")
-    active = with_sessions.unionByName(had_state).distinct()
-    processed = chosen.join(active, "tenant", "left_semi")
-    uncovered_state = state.join(tenants, "tenant", "left_anti")
-    new_state = I.advance_run_state(state.join(tenants, "tenant", "left_semi"), active, at)
-    store.run_state.write(new_state.unionByName(uncovered_state.select("tenant", "last_time")),
+    candidates = tables.call_sessions.select("tenant").unionByName(state.select("tenant"))
+    active = materialize(I.active_tenants(candidates, include, exclude))
+    processed = I.new_executions(tables.executions, state, done, at, lookback_hours).join(
+        active, "tenant", "left_semi")
+    untouched_state = state.join(active, "tenant", "left_anti")
+    new_state = I.advance_run_state(state.join(active, "tenant", "left_semi"), active, at)
+    store.run_state.write(new_state.unionByName(untouched_state.select("tenant", "last_time")),
                           version)
-    uncovered_done = done.join(tenants, "tenant", "left_anti")
-    new_done = I.advance_done(done.join(tenants, "tenant", "left_semi"), processed, at)
-    store.done.write(new_done.unionByName(uncovered_done.select(*new_done.columns)), version)
+    untouched_done = done.join(active, "tenant", "left_anti")
+    new_done = I.advance_done(done.join(active, "tenant", "left_semi"), processed, at)
+    store.done.write(new_done.unionByName(untouched_done.select(*new_done.columns)), version)
     return new_rollup
 
 
