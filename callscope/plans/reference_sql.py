@@ -624,6 +624,229 @@ JOIN chosen USING (tenant, execution_id)
 """
 
 
+# ---------------------------------------------------- incremental (more)
+
+def _ctes(*blocks: str) -> str:
+    """Join several ``WITH a AS (...), b AS (...)`` blocks into one WITH list."""
+    parts = [b.strip() for b in blocks]
+    out = parts[0]
+    for b in parts[1:]:
+        assert b.upper().startswith("WITH ")
+        out += ",\n" + b[5:]
+    return "\n" + out + "\n"
+
+
+_AS_OF = "TIMESTAMPTZ '2026-03-31 18:30:00+00'"
+
+_SELECTION = f"""
+WITH chosen AS ({NEW_EXECUTIONS}),
+created_sel AS ({_CREATED}),
+st AS (SELECT tenant, max(last_time) AS last_time FROM run_state GROUP BY tenant),
+br AS (
+  SELECT t.tenant,
+    CASE WHEN st.tenant IS NULL THEN 'full'
+         WHEN t.tenant IN (SELECT tenant FROM chosen) THEN 'executions'
+         ELSE 'late' END AS branch, st.last_time
+  FROM (SELECT DISTINCT tenant FROM call_sessions WHERE tenant NOT IN ('admin', 'local', 'config')) t
+  LEFT JOIN st USING (tenant)
+),
+sel AS (
+  SELECT DISTINCT d.session_id, d.tenant, b.branch
+  FROM (SELECT DISTINCT session_id, tenant, execution_id FROM call_sessions) d
+  JOIN br b USING (tenant) JOIN created_sel c USING (session_id)
+  WHERE b.branch = 'full'
+     OR (b.branch = 'executions' AND EXISTS (SELECT 1 FROM chosen x
+                                             WHERE x.tenant = d.tenant AND x.execution_id = d.execution_id))
+     OR (b.branch = 'late' AND timezone('UTC', c.created_wall) > b.last_time
+         AND timezone('UTC', c.created_wall) <= {_AS_OF})
+)
+"""
+
+SELECT_INCREMENTAL_SESSIONS = _SELECTION + "SELECT session_id, tenant, branch FROM sel"
+
+UPSERT_ROLLUP = _ctes(CALLS, _SELECTION, TYPED_ROLLUP) + """,
+delta AS (
+  SELECT tenant AS company_name, state, use_case, language, region,
+    strftime(event_date, '%d-%m-%Y') AS date_text,
+    lpad(CAST(CASE WHEN event_hour % 12 = 0 THEN 12 ELSE event_hour % 12 END AS VARCHAR), 2, '0')
+      || ':00:00 ' || CASE WHEN event_hour < 12 THEN 'AM' ELSE 'PM' END AS hour_text,
+    count(*) AS total, count(*) FILTER (WHERE connected) AS connected,
+    count(*) FILTER (WHERE outcome <> 'none') AS disposed,
+    CAST(sum(duration_sec) AS DECIMAL(38,6)) AS duration_sec,
+    count(*) FILTER (WHERE outcome = 'success') AS success,
+    count(*) FILTER (WHERE outcome = 'failure') AS failure,
+    count(*) FILTER (WHERE outcome NOT IN ('none', 'success', 'failure')) AS other,
+    count(*) FILTER (WHERE outcome IN ('success', 'failure')) AS listen
+  FROM calls WHERE session_id IN (SELECT session_id FROM sel) GROUP BY ALL
+),
+kept AS (
+  SELECT company_name, state, use_case, language, region, date_text, hour_text, total, connected,
+    disposed, CAST(duration_sec AS DECIMAL(38,6)) AS duration_sec, success, failure, other,
+    success + failure AS listen
+  FROM typed
+  WHERE EXISTS (SELECT 1 FROM br WHERE branch <> 'full')
+    AND company_name NOT IN (SELECT tenant FROM br WHERE branch = 'full')
+)
+SELECT company_name, state, use_case, language, region, date_text, hour_text,
+  sum(total)::BIGINT AS total, sum(connected)::BIGINT AS connected, sum(disposed)::BIGINT AS disposed,
+  CAST(sum(duration_sec) AS DOUBLE) AS duration_sec, sum(success)::BIGINT AS success,
+  sum(failure)::BIGINT AS failure, sum(other)::BIGINT AS other, sum(listen)::BIGINT AS listen
+FROM (SELECT * FROM kept UNION ALL SELECT * FROM delta) GROUP BY ALL
+"""
+
+ADVANCE_SESSION_STATE = f"""
+WITH chosen AS ({NEW_EXECUTIONS}),
+active AS (SELECT DISTINCT tenant FROM (SELECT tenant FROM call_sessions UNION ALL SELECT tenant FROM run_state)
+           WHERE tenant NOT IN ('admin', 'local', 'config')),
+old AS (SELECT tenant, execution_id, min(done_at) AS done_at FROM done_executions GROUP BY ALL),
+new AS (
+  SELECT c.tenant, c.execution_id, {_AS_OF} AS done_at FROM chosen c
+  WHERE c.tenant IN (SELECT tenant FROM active)
+    AND NOT EXISTS (SELECT 1 FROM old o WHERE o.tenant = c.tenant AND o.execution_id = c.execution_id)
+)
+SELECT tenant, execution_id, done_at FROM (SELECT * FROM old UNION ALL SELECT * FROM new)
+QUALIFY row_number() OVER (PARTITION BY tenant ORDER BY done_at DESC, execution_id DESC) <= 5000
+"""
+
+_REFRESH = LEDGERS + f"""
+, docs AS (
+  SELECT doc_id, tenant, 'call' AS channel, year, month, day, total_calls, total_cost,
+    total_duration_seconds, NULL::DOUBLE AS total_production_cost, NULL::BIGINT AS total_sms_count,
+    NULL::BIGINT AS total_sms_units FROM cdocs
+  UNION ALL
+  SELECT doc_id, tenant, 'sms', year, month, day, NULL::BIGINT, total_cost, NULL::BIGINT,
+    total_production_cost, total_sms_count, total_sms_units FROM sdocs
+),
+hwm AS (SELECT tenant, channel, max(CASE WHEN {_ACTIVE} THEN date END) AS mark
+        FROM ledger_snapshot GROUP BY tenant, channel),
+pairs AS (SELECT DISTINCT tenant, channel FROM (SELECT tenant, channel FROM ledger_snapshot
+                                                UNION ALL SELECT tenant, channel FROM docs)),
+cut AS (
+  SELECT p.tenant, p.channel, h.mark,
+    CASE WHEN h.mark IS NULL THEN NULL
+         WHEN h.mark > {_REF} THEN {_REF} - 3 ELSE h.mark - 3 END AS since
+  FROM pairs p LEFT JOIN hwm h USING (tenant, channel)
+),
+fetched AS (
+  SELECT d.* FROM docs d LEFT JOIN cut USING (tenant, channel)
+  WHERE since IS NULL OR coalesce(year > year(since) OR (year = year(since) AND month > month(since))
+    OR (year = year(since) AND month = month(since) AND day > day(since)), false)
+),
+fpairs AS (SELECT DISTINCT tenant, channel FROM fetched),
+fresh AS (
+  SELECT tenant, channel, date,
+    CASE WHEN channel = 'call' THEN sum(coalesce(total_calls, 0)) END::BIGINT AS calls,
+    sum(CASE WHEN channel = 'call' THEN coalesce(CAST(total_cost AS DECIMAL(38,10)), 0)
+             ELSE coalesce(CAST(total_cost AS DECIMAL(38,10)), CAST(total_production_cost AS DECIMAL(38,10)), 0) END) AS cost,
+    CASE WHEN channel = 'call' THEN sum(coalesce(total_duration_seconds, 0)) END::BIGINT AS duration_sec,
+    CASE WHEN channel = 'sms' THEN sum(coalesce(total_sms_count, 0)) END::BIGINT AS sms_count,
+    CASE WHEN channel = 'sms' THEN sum(coalesce(total_sms_units, 0)) END::BIGINT AS sms_units
+  FROM (SELECT *, {_DOC_DATE} AS date FROM fetched) WHERE date IS NOT NULL
+  GROUP BY tenant, channel, date
+),
+kept AS (
+  SELECT l.tenant, l.channel, l.date, l.calls, CAST(l.cost AS DECIMAL(38,10)) AS cost, l.duration_sec,
+    l.sms_count, l.sms_units
+  FROM ledger_snapshot l LEFT JOIN cut c USING (tenant, channel)
+  WHERE NOT EXISTS (SELECT 1 FROM fpairs f WHERE f.tenant = l.tenant AND f.channel = l.channel)
+     OR (c.since IS NOT NULL AND l.date <= c.since)
+),
+refreshed AS (SELECT * FROM kept UNION ALL SELECT * FROM fresh)
+"""
+
+REFRESH_LEDGER_TAIL = _REFRESH + """
+SELECT tenant, channel, date, calls, CAST(cost AS DOUBLE) AS cost, duration_sec, sms_count, sms_units
+FROM refreshed
+"""
+
+GUARD_EMPTY_REFRESH = _REFRESH + """
+SELECT p.tenant, p.channel,
+  (SELECT count(DISTINCT doc_id) FROM fetched f WHERE f.tenant = p.tenant AND f.channel = p.channel)::BIGINT AS fetched,
+  (SELECT count(DISTINCT doc_id) FROM fetched f WHERE f.tenant = p.tenant AND f.channel = p.channel) = 0
+    AND EXISTS (SELECT 1 FROM ledger_snapshot l JOIN cut c USING (tenant, channel)
+                WHERE l.tenant = p.tenant AND l.channel = p.channel
+                  AND (c.since IS NULL OR l.date > c.since)) AS restored
+FROM (SELECT DISTINCT tenant, channel FROM ledger_snapshot) p
+"""
+
+BILLING_RUN_STATUS = _REFRESH + """
+, newest AS (SELECT tenant, channel, max(date) AS newest
+             FROM (SELECT *, """ + _DOC_DATE + """ AS date FROM fetched) WHERE date IS NOT NULL
+             GROUP BY tenant, channel),
+last AS (SELECT c.tenant, c.channel,
+           CASE WHEN n.newest IS NULL THEN c.mark WHEN c.mark IS NULL THEN n.newest
+                ELSE greatest(n.newest, c.mark) END AS last_date
+         FROM cut c LEFT JOIN newest n USING (tenant, channel))
+SELECT t.tenant, TIMESTAMPTZ '2026-03-31 16:30:00+00' AS last_run,
+  (SELECT count(*) FROM refreshed r WHERE r.tenant = t.tenant AND r.channel = 'call')::BIGINT AS call_days_cached,
+  (SELECT count(*) FROM refreshed r WHERE r.tenant = t.tenant AND r.channel = 'sms')::BIGINT AS sms_days_cached,
+  (SELECT max(last_date) FROM last l WHERE l.tenant = t.tenant AND l.channel = 'call') AS call_last_date,
+  (SELECT max(last_date) FROM last l WHERE l.tenant = t.tenant AND l.channel = 'sms') AS sms_last_date
+FROM (SELECT DISTINCT tenant FROM tenants) t
+"""
+
+TENANT_BILLING_SUMMARY = PERIOD_TOTALS + f"""
+, led AS (SELECT tenant, 'call' AS channel, date, calls, cost, NULL::BIGINT AS sms_count FROM call_ledger
+          UNION ALL SELECT tenant, 'sms', date, NULL::BIGINT, cost, sms_count FROM sms_ledger),
+fresh AS (
+  SELECT tenant,
+    max(CASE WHEN channel = 'call' AND (coalesce(calls, 0) > 0 OR coalesce(cost, 0) > 0) THEN date END) AS latest_call_date,
+    max(CASE WHEN channel = 'sms' AND (coalesce(sms_count, 0) > 0 OR coalesce(cost, 0) > 0) THEN date END) AS latest_sms_date,
+    count(*) FILTER (WHERE channel = 'call') AS call_days_cached,
+    count(*) FILTER (WHERE channel = 'sms') AS sms_days_cached
+  FROM led GROUP BY tenant
+)
+SELECT t.tenant, t.name, t.ordinal, c.period, c.calls AS call_calls, CAST(c.cost AS DOUBLE) AS call_cost,
+  c.duration_sec AS call_duration_sec, CAST(s.cost AS DOUBLE) AS sms_cost, s.sms_count, s.sms_units,
+  f.latest_call_date, f.latest_sms_date, coalesce(f.call_days_cached, 0)::BIGINT AS call_days_cached,
+  coalesce(f.sms_days_cached, 0)::BIGINT AS sms_days_cached
+FROM tenants t JOIN call_tot c USING (tenant) JOIN sms_tot s ON s.tenant = c.tenant AND s.period = c.period
+LEFT JOIN fresh f ON f.tenant = t.tenant
+"""
+
+BILLING_PERIOD_BACKFILL = LEDGERS + f"""
+, refs AS (SELECT CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS ref_date),
+per AS (SELECT r.ref_date, p.* FROM refs r, LATERAL ({_periods('r.ref_date')}) p),
+grid AS (SELECT t.tenant, per.* FROM (SELECT DISTINCT tenant FROM tenants) t, per),
+call_tot AS (
+  SELECT g.ref_date, g.tenant, g.period, g.start, coalesce(sum(c.calls), 0)::BIGINT AS calls,
+    round_even(coalesce(sum(c.cost), 0), 2) AS cost, coalesce(sum(c.duration_sec), 0)::BIGINT AS duration_sec
+  FROM grid g LEFT JOIN call_ledger c ON c.tenant = g.tenant AND c.date BETWEEN g.start AND g."end"
+  GROUP BY g.ref_date, g.tenant, g.period, g.start
+),
+floored AS (
+  SELECT c.ref_date, c.tenant, c.period, greatest(c.calls, max(f.calls))::BIGINT AS calls,
+    round_even(greatest(c.cost, max(CAST(f.cost AS DECIMAL(38,10)))), 2) AS cost,
+    greatest(c.duration_sec, max(f.duration_sec))::BIGINT AS duration_sec
+  FROM call_tot c LEFT JOIN floors f ON f.tenant = c.tenant AND f.period = c.period
+    AND (f.period_start IS NULL OR f.period_start = c.start)
+  GROUP BY c.ref_date, c.tenant, c.period, c.calls, c.cost, c.duration_sec
+),
+sms_tot AS (
+  SELECT g.ref_date, g.tenant, g.period, round_even(coalesce(sum(s.cost), 0), 2) AS cost,
+    coalesce(sum(s.sms_count), 0)::BIGINT AS sms_count, coalesce(sum(s.sms_units), 0)::BIGINT AS sms_units
+  FROM grid g LEFT JOIN sms_ledger s ON s.tenant = g.tenant AND s.date BETWEEN g.start AND g."end"
+  GROUP BY g.ref_date, g.tenant, g.period
+)
+SELECT f.ref_date, f.tenant, f.period, f.calls, CAST(f.cost AS DOUBLE) AS cost, f.duration_sec,
+  CAST(s.cost AS DOUBLE) AS sms_cost, s.sms_count, s.sms_units
+FROM floored f JOIN sms_tot s USING (ref_date, tenant, period)
+"""
+
+SELECT_TENANTS = "SELECT DISTINCT tenant FROM call_sessions WHERE tenant NOT IN ('admin', 'local', 'config')"
+
+DAILY_LEDGER_STORE = """
+SELECT tenant, channel, date, cost, calls, duration_sec, sms_count, sms_units FROM ledger_snapshot
+"""
+
+CLEAN_SESSIONS = CALLS + """
+SELECT session_id, tenant, execution_id, CAST(timezone('UTC', created_wall) AS TIMESTAMPTZ) AS created_ts,
+  event_ts, event_date, event_hour, duration_sec, connected, outcome, language, state, region,
+  use_case, campaign
+FROM calls
+"""
+
+
 def oracle_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     names = [
@@ -639,6 +862,10 @@ def oracle_sql() -> dict[str, str]:
         "CALL_PERIOD_TOTALS", "SMS_PERIOD_TOTALS", "APPLY_PERIOD_FLOORS", "BILLING_GRAND_TOTALS",
         "LEDGER_PERIOD_JOIN", "BILLING_DAILY_EXPORT", "REPORTING_PERIODS", "FISCAL_CALENDAR",
         "BILLING_REFERENCE_DATE", "NEW_EXECUTIONS", "SESSIONS_OF_EXECUTIONS",
+        "SELECT_INCREMENTAL_SESSIONS", "UPSERT_ROLLUP", "ADVANCE_SESSION_STATE",
+        "REFRESH_LEDGER_TAIL", "GUARD_EMPTY_REFRESH", "BILLING_RUN_STATUS",
+        "TENANT_BILLING_SUMMARY", "BILLING_PERIOD_BACKFILL", "SELECT_TENANTS",
+        "DAILY_LEDGER_STORE", "CLEAN_SESSIONS",
     ]
     g = globals()
     return {n.lower(): g[n] for n in names}

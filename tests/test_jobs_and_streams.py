@@ -220,3 +220,20 @@ def test_empty_rollup_kpis_are_zero(spark):
         "duration_sec double, success bigint, failure bigint, other bigint, disposed bigint"))
     k = D.dashboard_kpis(empty).collect()
     assert len(k) == 1 and k[0].total_calls == 0 and k[0].companies_count == 0
+
+
+def test_pair_without_mark_reloads_all_documents(spark):
+    from decimal import Decimal
+    # Made-up rows: t1 has an all-zero stored day (no mark); t2 appears only in documents.
+    snapshot = spark.createDataFrame(
+        [("t1", "call", dt.date(2026, 1, 1), Decimal("0.0000"), 0, 0, None, None)], LEDGER_SCHEMA)
+    docs = spark.createDataFrame([
+        ("a", "t1", "call", 2025, 12, 1, 2, 1.0, 20, None, None, None),
+        ("b", "t2", "call", 2024, 5, 5, 3, 2.0, 30, None, None, None),
+    ], DOC_SCHEMA)
+    pairs = snapshot.select("tenant", "channel").unionByName(docs.select("tenant", "channel"))
+    cut = I.ledger_cutoffs(snapshot, F.make_date(F.lit(2026), F.lit(3), F.lit(31)), pairs=pairs)
+    assert {r.tenant: r.since for r in cut.collect()} == {"t1": None, "t2": None}
+    out = sorted((r.tenant, r.date, r.calls) for r in
+                 I.refresh_ledger_tail(snapshot, I.docs_after_cutoff(docs, cut), cut).collect())
+    assert out == [("t1", dt.date(2025, 12, 1), 2), ("t2", dt.date(2024, 5, 5), 3)]
