@@ -26,6 +26,13 @@ def _sorted_by(arr, field: str):
                         .when(a[field] > b[field], 1).otherwise(0))
 
 
+def _by_period(entries: Column) -> Column:
+    """Map entries (struct whose first field is ``period``) in reporting-period order."""
+    order = F.array(*[F.lit(p) for p in CAL.PERIODS])
+    return F.map_from_entries(F.array_sort(entries, lambda a, b: (
+        F.array_position(order, a["period"]) - F.array_position(order, b["period"])).cast("int")))
+
+
 def _side_by_side(frames: list[DataFrame]) -> DataFrame:
     # Every frame is a single-row aggregate, so each join pairs one row with one row.
     return reduce(lambda a, b: a.join(F.broadcast(b), how="inner", on=F.lit(True)), frames)
@@ -201,21 +208,21 @@ def billing_document(*, run_at: Column, ref_date: Column, periods: DataFrame,
             CAL.fiscal_label(F.add_months(CAL.fiscal_year_start(F.col("d")), -12)).alias("last_year_label"),
         ).alias("fiscal_year")
     )
-    meta = periods.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+    meta = periods.agg(_by_period(F.collect_list(F.struct(
         "period", F.struct(F.col("start").cast("string").alias("start"),
                            F.col("end").cast("string").alias("end"))
-    )))).alias("period_meta"))
-    tot = totals.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+    ))).alias("period_meta"))
+    tot = totals.agg(_by_period(F.collect_list(F.struct(
         "period", F.struct("call_cost", "call_calls", "sms_cost", "sms_count")
-    )))).alias("totals"))
+    ))).alias("totals"))
     per_tenant = summary.groupBy("tenant", "name", "ordinal").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+        _by_period(F.collect_list(F.struct(
             "period", F.struct(F.col("call_calls").alias("calls"), F.col("call_cost").alias("cost"),
                                F.col("call_duration_sec").alias("duration_sec"))
-        )))).alias("call"),
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(
+        ))).alias("call"),
+        _by_period(F.collect_list(F.struct(
             "period", F.struct(F.col("sms_cost").alias("cost"), "sms_count", "sms_units")
-        )))).alias("sms"),
+        ))).alias("sms"),
         F.first("latest_call_date").cast("string").alias("latest_call_date"),
         F.first("latest_sms_date").cast("string").alias("latest_sms_date"),
         F.first("call_days_cached").alias("call_days_cached"),
