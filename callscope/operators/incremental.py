@@ -111,7 +111,8 @@ def select_incremental_sessions(calls: DataFrame, branches: DataFrame, chosen: D
     """
     pairs = chosen.select("tenant", "execution_id", F.lit(True).alias("_chosen")).distinct()
     c = calls.join(branches, "tenant", "inner").join(pairs, ["tenant", "execution_id"], "left")
-    created = T.parse_created_at(F.col("created_at"))
+    # Parsed only for tenants on the late branch (the others never need it).
+    created = F.when(F.col("branch") == "late", T.parse_created_at(F.col("created_at")))
     keep = (
         (F.col("branch") == "full")
         | ((F.col("branch") == "executions") & F.coalesce(F.col("_chosen"), F.lit(False)))

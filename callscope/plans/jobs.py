@@ -24,7 +24,7 @@ from callscope.plans import dashboard_queries as DQ
 from callscope.plans import incremental_queries as IQ
 from callscope.plans.common import BILLING_RUN_AT, SESSION_AS_OF, Tables, reference_date_of
 from callscope.functions.timeparse import parse_hour_label, parse_label_date
-from callscope.runtime import join_path, materialize, new_work_dir
+from callscope.runtime import broadcast_if_small, join_path, materialize, new_work_dir
 from callscope.sources import schemas as SC
 from callscope.sources.ledger_store import to_stored_ledger
 from callscope.sources.rollup_text import write_rollup_csv
@@ -93,7 +93,8 @@ def run_hourly_job(spark: SparkSession, tables: Tables, store: SessionStore,
     chosen = materialize(I.new_executions(tables.executions, state, done, at, lookback_hours)
                          .join(tenants, "tenant", "left_semi"))
     branches = materialize(I.tenant_branches(tenants, state, chosen))
-    selected = I.select_incremental_sessions(tables.flat_sessions(), branches, chosen, at)
+    selected = I.select_incremental_sessions(
+        tables.flat_sessions(), broadcast_if_small(branches), broadcast_if_small(chosen), at)
     delta = IQ.delta_rollup(selected, lenient)
 
     covered = tenants.select(F.col("tenant").alias("company_name"))

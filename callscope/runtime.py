@@ -51,3 +51,18 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest per-run table (tenants, branches, chosen executions) broadcast to
+# every task; beyond it the planner's shuffle join is used.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_ROW_LIMIT):
+    """Mark an already materialized table for broadcast only when it is small.
+
+    The row count is taken from the materialized data, so the size bound is
+    checked, not assumed; a larger table is left to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.count() <= max_rows else df
