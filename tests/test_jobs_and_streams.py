@@ -237,3 +237,48 @@ def test_pair_without_mark_reloads_all_documents(spark):
     out = sorted((r.tenant, r.date, r.calls) for r in
                  I.refresh_ledger_tail(snapshot, I.docs_after_cutoff(docs, cut), cut).collect())
     assert out == [("t1", dt.date(2025, 12, 1), 2), ("t2", dt.date(2024, 5, 5), 3)]
+
+
+SESSION_SCHEMA = (
+    "session_id string, tenant string, execution_id string, created_at string, "
+    "call_info struct<StartTime: string, Duration: string, AnswerTime: string, CallStatus: string>, "
+    "model_data struct<disposition_code: string, language_detected: string>, "
+    "user_info struct<row: struct<STATE: string, REGION: string, CAMPAIGN_NAME: string, CAMPAIGN_FLAG: string>>"
+)
+
+
+def test_lenient_rollup(spark):
+    # Made-up call documents exercising the looser parsing.
+    docs = spark.createDataFrame([
+        ("s1", "t", "e", "2026-03-01T10:00:00Z", ("2026-03-01T10:05:00", "30", "x", " completed"),
+         (" PTP ", "hindi"), (("up", "north", "c", "pd"),)),
+        ("s2", "t", "e", None, ("2026-03-01 10:06:00", "30", "x", "completed"),
+         ("PTP", "hindi"), (("up", "north", "c", "pd"),)),
+    ], SESSION_SCHEMA)
+    strict = RU.hourly_rollup_from_sessions(docs).agg(
+        F.sum("total"), F.sum("connected"), F.sum("success")).first()
+    lenient = RU.hourly_rollup_from_sessions(docs, lenient=True).collect()
+    assert tuple(strict) == (2, 1, 1)
+    # Lenient: s2 has no write time and is left out; s1 is connected and a success,
+    # and its T-separated start time puts it in hour 10.
+    assert [(r.total, r.connected, r.success, r.event_hour) for r in lenient] == [(1, 1, 1, 10)]
+
+
+def test_stream_rollup_with_rocksdb_state(spark, small):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    from callscope.session import ROCKSDB_PROVIDER
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        root = tempfile.mkdtemp(prefix="stream-rocksdb-")
+        got = rows(rollup_stream.run_hourly_rollup_stream(spark, small, root))
+    finally:
+        spark.conf.unset(key)
+    batch = rows(RU.hourly_rollup_from_sessions(Tables(spark, small).call_sessions))
+    assert differences(got, batch) == []
+
+
+def test_hourly_job_equals_upsert(spark, small):
+    from callscope.plans import incremental_queries as IQ
+    store = jobs.SessionStore(spark, tempfile.mkdtemp(prefix="job-vs-upsert-"))
+    job = rows(jobs.run_hourly_job(spark, Tables(spark, small), store))
+    assert differences(job, rows(IQ.upsert_rollup(spark, small))) == []
