@@ -95,11 +95,11 @@ def after_parts(year: Column, month: Column, day: Column, since: Column) -> Colu
 def _dated_once(docs: DataFrame) -> DataFrame:
     """Dated documents, each document once.
 
-    Copies of a document share its tenant and date, so partitioning on
-    (tenant, date) puts them together: the ``distinct`` and the following
-    per-day aggregation run after a single shuffle.
+    The ``distinct`` hashes on every column (``doc_id`` included), so a
+    tenant-day with very many documents still spreads evenly; the per-day sums
+    that follow combine map-side before their shuffle.
     """
-    return with_doc_date(docs).repartition("tenant", "date").distinct()
+    return with_doc_date(docs).distinct()
 
 
 def daily_call_ledger(call_flat: DataFrame) -> DataFrame:

@@ -51,9 +51,10 @@ def raw_call_rows(calls: DataFrame) -> DataFrame:
     """One row per distinct call with its raw group keys and per-call counters.
 
     Copies of a document are identical, so ``distinct`` over the call id and
-    its derived values removes them. Rows are hash-partitioned on the raw
-    group keys first: copies land together (they share every key), and the
-    following raw aggregation needs no second shuffle.
+    its derived values removes them. The distinct hashes on every column,
+    ``session_id`` included, so it spreads evenly even when one tenant, hour
+    or campaign holds a large share of all calls; the raw aggregation that
+    follows combines map-side before its own (much smaller) shuffle.
     """
     return calls.select(
         "session_id", "tenant", "event_date", "event_hour",
@@ -63,7 +64,7 @@ def raw_call_rows(calls: DataFrame) -> DataFrame:
         F.coalesce("campaign_flag", F.lit("UNKNOWN")).alias("raw_use_case"),
         F.coalesce("campaign_name", F.lit("UNKNOWN")).alias("raw_campaign"),
         "duration_sec", "connected", "outcome",
-    ).repartition(*RAW_KEYS).distinct()
+    ).distinct()
 
 
 def raw_rollup_of_calls(calls: DataFrame) -> DataFrame:

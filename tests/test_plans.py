@@ -32,14 +32,19 @@ def test_nested_leaves_pruned(spark, sf001):
     assert "ReadSchema: struct<session_id:string,call_info:struct<Duration:string>>" in text
 
 
-def test_hourly_rollup_shuffles_twice(spark, sf001):
+def test_hourly_rollup_shuffles(spark, sf001):
+    """One full shuffle (dedup on all columns, session_id included), then two on
+    map-side combined groups; no aggregation is left without a partial step."""
     text = plan(session_queries.hourly_rollup(spark, sf001))
-    assert text.count("Exchange hashpartitioning") == 2
+    assert text.count("Exchange hashpartitioning") == 3
+    assert "session_id" in text.split("Exchange hashpartitioning")[-1].split("\n")[0]
+    assert text.count("partial_sum") >= 2
 
 
-def test_daily_ledger_shuffles_once(spark, sf001):
+def test_daily_ledger_shuffles(spark, sf001):
     text = plan(billing_queries.daily_call_ledger(spark, sf001))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "partial_sum" in text
 
 
 def test_period_totals_join_on_tenant(spark, sf001):
