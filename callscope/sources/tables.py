@@ -15,11 +15,16 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its explicit schema."""
+    """Read table ``name`` from ``base_dir`` with its explicit schema.
+
+    ``fmt="json"`` reads exported JSON lines from ``<name>.json``; a JSON
+    object or number in a text field (``{"$date": ...}``, ``12.7``) keeps its
+    JSON text, which the parsers then handle.
+    """
     reader = spark.read.schema(TABLE_SCHEMAS[name])
     if fmt == "parquet":
         return reader.parquet(table_path(base_dir, name))
-    return reader.format(fmt).load(os.path.join(base_dir, name))
+    return reader.format(fmt).load(os.path.join(base_dir, f"{name}.{fmt}"))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -282,3 +282,10 @@ def test_hourly_job_equals_upsert(spark, small):
     store = jobs.SessionStore(spark, tempfile.mkdtemp(prefix="job-vs-upsert-"))
     job = rows(jobs.run_hourly_job(spark, Tables(spark, small), store))
     assert differences(job, rows(IQ.upsert_rollup(spark, small))) == []
+
+
+def test_stream_ledger_restart_counts_once(spark, small):
+    root = tempfile.mkdtemp(prefix="ledger-restart-")
+    first = rows(ledger_stream.run_daily_ledger_stream(spark, small, root))
+    again = rows(ledger_stream.run_daily_ledger_stream(spark, small, root))
+    assert differences(first, again) == []
