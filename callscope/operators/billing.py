@@ -19,7 +19,6 @@ from callscope.functions import rounding as R
 from callscope.operators import calendar as CAL
 
 MONEY = "decimal(38,10)"
-LEDGER_COST = "decimal(18,4)"
 CALL = "call"
 SMS = "sms"
 
@@ -155,7 +154,8 @@ def ledger_as_output(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("cost", F.col("cost").cast("double"))
 
 
-def _active(ledger_cols: bool = True) -> Column:
+def _active() -> Column:
+    """A stored ledger day counts as active when calls or SMS count or cost is positive."""
     cost = F.coalesce(F.col("cost"), F.lit(0))
     return F.when(
         F.col("channel") == CALL, (F.coalesce(F.col("calls"), F.lit(0)) > 0) | (cost > 0)

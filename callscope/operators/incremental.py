@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callscope.functions import timeparse as T
 from callscope.functions.vocab import SYSTEM_TENANTS
 from callscope.operators import billing as B
-from callscope.operators.rollup import COUNTERS, ROLLUP_KEYS
+from callscope.operators.rollup import COUNTERS
 
 LOOKBACK_HOURS = 72
 DONE_KEEP = 5000
@@ -330,7 +330,7 @@ def billing_run_status(tenants: DataFrame, cutoffs: DataFrame, fetched: DataFram
 
 
 __all__ = [
-    "ROLLUP_KEYS", "instant_lit", "select_tenants", "new_executions", "sessions_of_executions",
+    "instant_lit", "select_tenants", "new_executions", "sessions_of_executions",
     "tenant_branches", "select_incremental_sessions", "delta_as_text", "stored_as_counters",
     "merge_rollups", "upsert_rollup", "top_n_per_tenant", "advance_done", "advance_run_state",
     "ledger_cutoffs", "raw_billing_docs", "docs_after_cutoff", "fresh_ledger",

@@ -50,10 +50,6 @@ def scan_sessions(docs: DataFrame) -> DataFrame:
     return flatten_sessions(docs).distinct()
 
 
-def created_ts(flat: DataFrame) -> Column:
-    return T.parse_created_at(F.col("created_at"))
-
-
 def event_ts(lenient: bool = False) -> Column:
     return T.event_time(F.col("start_time"), F.col("created_at"), lenient)
 

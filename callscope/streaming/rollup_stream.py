@@ -12,7 +12,6 @@ closes: the rollup is the sum over all deltas, so late calls still count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callscope.operators import rollup as RU
 from callscope.operators.sessions import flatten_sessions, with_call_fields
