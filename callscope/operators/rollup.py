@@ -47,6 +47,19 @@ def raw_hourly_rollup(docs: DataFrame, lenient: bool = False,
     return raw_rollup_of_calls(raw_call_rows(calls))
 
 
+def raw_call_columns(calls: DataFrame) -> DataFrame:
+    """Per-call raw group keys and counters (copies still present)."""
+    return calls.select(
+        "session_id", "tenant", "event_date", "event_hour",
+        F.coalesce("state", F.lit("")).alias("raw_state"),
+        F.coalesce("region", F.lit("")).alias("raw_region"),
+        F.coalesce(F.lower("language_detected"), F.lit("unknown")).alias("raw_language"),
+        F.coalesce("campaign_flag", F.lit("UNKNOWN")).alias("raw_use_case"),
+        F.coalesce("campaign_name", F.lit("UNKNOWN")).alias("raw_campaign"),
+        "duration_sec", "connected", "outcome",
+    )
+
+
 def raw_call_rows(calls: DataFrame) -> DataFrame:
     """One row per distinct call with its raw group keys and per-call counters.
 
@@ -56,15 +69,7 @@ def raw_call_rows(calls: DataFrame) -> DataFrame:
     or campaign holds a large share of all calls; the raw aggregation that
     follows combines map-side before its own (much smaller) shuffle.
     """
-    return calls.select(
-        "session_id", "tenant", "event_date", "event_hour",
-        F.coalesce("state", F.lit("")).alias("raw_state"),
-        F.coalesce("region", F.lit("")).alias("raw_region"),
-        F.coalesce(F.lower("language_detected"), F.lit("unknown")).alias("raw_language"),
-        F.coalesce("campaign_flag", F.lit("UNKNOWN")).alias("raw_use_case"),
-        F.coalesce("campaign_name", F.lit("UNKNOWN")).alias("raw_campaign"),
-        "duration_sec", "connected", "outcome",
-    ).distinct()
+    return raw_call_columns(calls).distinct()
 
 
 def raw_rollup_of_calls(calls: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def start_hourly_rollup_stream(spark: SparkSession, source_dir: str, root: str,
                                available_now: bool = True):
     """Start the stream; returns the StreamingQuery (checkpoint under ``root``)."""
     docs = stream_table(spark, source_dir, "call_sessions", max_files_per_trigger)
-    calls = RU.raw_call_rows(with_call_fields(flatten_sessions(docs))).dropDuplicates(
+    # The only state kept is the set of session ids already counted.
+    calls = RU.raw_call_columns(with_call_fields(flatten_sessions(docs))).dropDuplicates(
         ["session_id"]
     )
 
