@@ -847,10 +847,45 @@ FROM calls
 """
 
 
+# Lenient parsing: trimmed fields, T or space and unpadded start times, and
+# calls without a usable write time left out.
+_START_L = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})$"
+
+
+def _lenient_start(col: str) -> str:
+    t = trim_ws(col)
+    parts = [f"lpad(regexp_extract({t}, '{_START_L}', {i}), 2, '0')" for i in range(2, 7)]
+    text = (f"regexp_extract({t}, '{_START_L}', 1) || '-' || {parts[0]} || '-' || {parts[1]} || ' ' || "
+            f"{parts[2]} || ':' || {parts[3]} || ':' || {parts[4]}")
+    return f"(CASE WHEN regexp_matches({t}, '{_START_L}') THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END)"
+
+
+HOURLY_ROLLUP_LENIENT = _CAMPAIGN.replace(
+    "CASE WHEN regexp_matches(d.start_time, '" + _START + "') THEN try_strptime(d.start_time, '%Y-%m-%d %H:%M:%S') END",
+    _lenient_start("d.start_time"),
+).replace(
+    "coalesce(d.answer_time IS NOT NULL AND d.answer_time <> '' AND lower(d.call_status) = 'completed', false)",
+    "coalesce(d.answer_time IS NOT NULL AND " + trim_ws("d.answer_time") + " <> '' AND lower("
+    + trim_ws("d.call_status") + ") = 'completed', false)",
+).replace(
+    "CASE WHEN d.code IS NULL OR d.code = '' THEN 'none'",
+    "CASE WHEN d.code IS NULL OR " + trim_ws("d.code") + " = '' THEN 'none'",
+).replace(
+    "WHEN " + _in("upper(d.code)", V.SUCCESS_CODES),
+    "WHEN " + _in("upper(" + trim_ws("d.code") + ")", V.SUCCESS_CODES),
+).replace(
+    "WHEN " + _in("upper(d.code)", V.FAILURE_CODES),
+    "WHEN " + _in("upper(" + trim_ws("d.code") + ")", V.FAILURE_CODES),
+).replace(
+    "  FROM docs d JOIN created c USING (session_id)",
+    "  FROM docs d JOIN created c USING (session_id) WHERE c.created_wall IS NOT NULL",
+) + "SELECT * FROM hourly"
+
+
 def oracle_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     names = [
-        "SCAN_SESSIONS", "WRITE_ROLLUP_CSV", "SESSION_CREATED_AT", "SESSION_EVENT_TIME", "SESSION_TIME_BUCKETS",
+        "SCAN_SESSIONS", "WRITE_ROLLUP_CSV", "HOURLY_ROLLUP_LENIENT", "SESSION_CREATED_AT", "SESSION_EVENT_TIME", "SESSION_TIME_BUCKETS",
         "SESSION_DURATION", "SESSION_CONNECTED", "SESSION_OUTCOME", "CLEAN_LANGUAGE",
         "CLEAN_REGION", "CLEAN_STATE", "CLEAN_USE_CASE", "INFER_GEO_FROM_LANGUAGE",
         "RAW_HOURLY_ROLLUP", "CAMPAIGN_HOURLY_ROLLUP", "HOURLY_ROLLUP", "ROLLUP_RATES",

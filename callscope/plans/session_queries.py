@@ -125,6 +125,16 @@ def hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return RU.hourly_rollup_from_sessions(Tables(spark, base_dir).call_sessions)
 
 
+def hourly_rollup_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly rollup under the looser parsing rules.
+
+    Start times may use ``T`` and unpadded fields, status, answer time and
+    disposition code are trimmed, and calls without a usable write time are
+    left out.
+    """
+    return RU.hourly_rollup_from_sessions(Tables(spark, base_dir).call_sessions, lenient=True)
+
+
 def rollup_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly rollup rows with the six derived export columns."""
     rates = RU.rollup_rates(RU.hourly_rollup_from_sessions(Tables(spark, base_dir).call_sessions))
