@@ -1,4 +1,4 @@
-"""Cleaning rules on hand-written values, including odd ones."""
+"""Cleaning rules on hand-written values, including odd ones (all made up for the tests)."""
 
 import pytest
 from pyspark.sql import functions as F
