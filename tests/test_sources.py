@@ -47,3 +47,24 @@ def test_ledger_store_round_trip(spark, sf001):
                        [tuple(r) for r in snapshot.collect()]) == []
     assert any(d.startswith("tenant=") for d in os.listdir(path))
     assert load_ledger(spark, path + "-missing").count() == 0
+
+
+def test_billing_document_file(spark, sf001):
+    import glob
+
+    from callscope.plans import billing_queries as BQ
+    from callscope.plans.common import BILLING_RUN_AT, Tables
+    t = Tables(spark, sf001)
+    out = os.path.join(tempfile.mkdtemp(prefix="billing-doc-"), "billing.json")
+    BQ.billing_document_of(t, t.ledger_snapshot, BILLING_RUN_AT, out)
+    files = glob.glob(os.path.join(out, "part-*"))
+    assert len(files) == 1
+    doc = json.loads(open(files[0]).read())
+    ordinals = {r.tenant: r.ordinal for r in t.tenants.collect()}
+    dbs = [c["db"] for c in doc["companies"]]
+    assert dbs == sorted(ordinals, key=ordinals.get)
+    # Null dates are written as nulls, not omitted.
+    assert all("latest_sms_date" in c and "latest_call_date" in c for c in doc["companies"])
+    assert list(doc["period_meta"])[:3] == ["today", "this_week", "last_week"]
+    assert doc["last_updated"] == "2026-03-31 16:30 UTC" and doc["reference_date"] == "2026-03-31"
+    assert doc["fiscal_year"]["this_year_label"] == "Apr 2025 – Mar 2026"
