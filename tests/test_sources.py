@@ -68,3 +68,23 @@ def test_billing_document_file(spark, sf001):
     assert list(doc["period_meta"])[:3] == ["today", "this_week", "last_week"]
     assert doc["last_updated"] == "2026-03-31 16:30 UTC" and doc["reference_date"] == "2026-03-31"
     assert doc["fiscal_year"]["this_year_label"] == "Apr 2025 – Mar 2026"
+
+
+def test_dashboard_document_file(spark, odd):
+    import glob
+
+    from callscope.plans import dashboard_queries as DQ
+    out = os.path.join(tempfile.mkdtemp(prefix="dash-doc-"), "dashboard.json")
+    DQ.dashboard_rebuild_job(spark, odd, out_dir=out)
+    files = glob.glob(os.path.join(out, "part-*"))
+    assert len(files) == 1
+    raw = open(files[0], encoding="utf-8").read()
+    doc = json.loads(raw)
+    assert doc["last_updated"] == "2026-04-01 00:00:00 IST"
+    names = [c["name"] for c in doc["company"]]
+    assert names == sorted(names)
+    dates = [d["d"] for d in doc["date"]]
+    assert len(dates) == len(set(dates))
+    texts = [x["name"] for x in doc["language"]] + list(doc["compDateData"])
+    non_ascii = [x for x in texts if any(ord(ch) > 127 for ch in x)]
+    assert all(x in raw for x in non_ascii)
