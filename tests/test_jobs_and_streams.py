@@ -289,3 +289,31 @@ def test_stream_ledger_restart_counts_once(spark, small):
     first = rows(ledger_stream.run_daily_ledger_stream(spark, small, root))
     again = rows(ledger_stream.run_daily_ledger_stream(spark, small, root))
     assert differences(first, again) == []
+
+
+def test_newest_done_per_tenant_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    # Made-up execution ids; one tenant far above the limit, one below, with ties on done_at.
+    data = [("big", f"e{i:05d}", base + dt.timedelta(minutes=rng.randint(0, 3000)))
+            for i in range(6000)]
+    data += [("small", f"s{i}", base) for i in range(10)]
+    df = spark.createDataFrame(data, "tenant string, execution_id string, done_at timestamp")
+    kept = I.top_n_per_tenant(df, 5000, [F.col("done_at").desc(), F.col("execution_id").desc()])
+    got = sorted((r.tenant, r.execution_id) for r in kept.collect())
+    want = []
+    for tenant in ("big", "small"):
+        rows_t = sorted((r for r in data if r[0] == tenant), key=lambda r: (r[2], r[1]), reverse=True)
+        want += [(t, e) for t, e, _ in rows_t[:5000]]
+    assert got == sorted(want)
+
+
+def test_backfill_row_equals_single_run(spark, small):
+    from callscope.plans import billing_queries as BQ
+    d = dt.date(2026, 3, 15)
+    back = BQ.billing_period_backfill(spark, small, d, d).drop("ref_date")
+    calls = BQ.apply_period_floors(spark, small, d)
+    sms = BQ.sms_period_totals(spark, small, d).withColumnRenamed("cost", "sms_cost")
+    single = calls.join(sms, ["tenant", "period"]).select(back.columns)
+    assert differences(rows(back), rows(single)) == []
