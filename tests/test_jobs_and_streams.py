@@ -317,3 +317,40 @@ def test_backfill_row_equals_single_run(spark, small):
     sms = BQ.sms_period_totals(spark, small, d).withColumnRenamed("cost", "sms_cost")
     single = calls.join(sms, ["tenant", "period"]).select(back.columns)
     assert differences(rows(back), rows(single)) == []
+
+
+def test_stream_rollup_compaction(spark, small):
+    src = tempfile.mkdtemp(prefix="compact-src-")
+    split_copy(small, "call_sessions", 3, src)
+    root = tempfile.mkdtemp(prefix="compact-root-")
+    rollup_stream.start_hourly_rollup_stream(spark, src, root, max_files_per_trigger=1) \
+        .awaitTermination()
+    before = rows(rollup_stream.read_hourly_rollup(spark, root))
+    version = rollup_stream.compact_hourly_rollup(spark, root)
+    assert version is not None
+    assert differences(rows(rollup_stream.read_hourly_rollup(spark, root)), before) == []
+    # Compacting again with nothing new keeps the same base and result.
+    assert rollup_stream.compact_hourly_rollup(spark, root) == version
+    assert differences(rows(rollup_stream.read_hourly_rollup(spark, root)), before) == []
+
+
+def test_stream_after_compaction_counts_new_calls_once(spark, small):
+    import pyarrow.compute as pc
+    src = tempfile.mkdtemp(prefix="compact2-src-")
+    split_copy(small, "call_sessions", 2, src)
+    root = tempfile.mkdtemp(prefix="compact2-root-")
+    rollup_stream.start_hourly_rollup_stream(spark, src, root, max_files_per_trigger=1) \
+        .awaitTermination()
+    rollup_stream.compact_hourly_rollup(spark, root)
+    # A late file: made-up new call ids for some documents, plus copies already counted.
+    table = pq.read_table(os.path.join(small, "call_sessions.parquet"))
+    fresh = table.slice(0, 20)
+    fresh = fresh.set_column(0, "session_id", pc.binary_join_element_wise(
+        fresh.column("session_id"), pa.array(["-late"] * 20), ""))
+    late = pa.concat_tables([fresh, table.slice(20, 5)])
+    pq.write_table(late, os.path.join(src, "call_sessions.parquet", "part-late.parquet"))
+    rollup_stream.start_hourly_rollup_stream(spark, src, root, max_files_per_trigger=1) \
+        .awaitTermination()
+    everything = spark.read.parquet(os.path.join(src, "call_sessions.parquet"))
+    want = rows(RU.hourly_rollup_from_sessions(everything))
+    assert differences(rows(rollup_stream.read_hourly_rollup(spark, root)), want) == []
