@@ -17,17 +17,27 @@ from callscope.operators import billing as B
 from callscope.operators import incremental as I
 from callscope.runtime import join_path
 from callscope.sources.tables import stream_table
+from callscope.streaming.deltas import BatchDeltas
+
+
+MEASURES = ["cost", "calls", "duration_sec", "sms_count", "sms_units"]
 
 
 def _batch(root: str, what: str, batch_id: int) -> str:
     return join_path(root, what, f"batch={batch_id:012d}")
 
 
+def ledger_deltas(spark: SparkSession, root: str) -> BatchDeltas:
+    """The stream's per-day deltas and compacted bases under ``root``."""
+    return BatchDeltas(spark, root, ["tenant", "channel", "date"], MEASURES)
+
+
 def start_daily_ledger_stream(spark: SparkSession, source_dir: str, root: str,
                               available_now: bool = True):
     call = B.flat_call_billing(stream_table(spark, source_dir, "call_billing"))
     sms = B.flat_sms_billing(stream_table(spark, source_dir, "sms_billing"))
     docs = I.raw_billing_docs(call, sms).dropDuplicates(["channel", "doc_id"])
+    deltas = ledger_deltas(spark, root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_date", B.doc_date(F.col("year"), F.col("month"), F.col("day")))
@@ -35,8 +45,7 @@ def start_daily_ledger_stream(spark: SparkSession, source_dir: str, root: str,
         try:
             batch.where(F.col("_date").isNull()).drop("_date").write.mode("overwrite").parquet(
                 _batch(root, "quarantine", batch_id))
-            I.fresh_ledger(batch.drop("_date")).write.mode("overwrite").parquet(
-                _batch(root, "deltas", batch_id))
+            deltas.write(I.fresh_ledger(batch.drop("_date")), batch_id)
         finally:
             batch.unpersist()
 
@@ -47,16 +56,17 @@ def start_daily_ledger_stream(spark: SparkSession, source_dir: str, root: str,
 
 
 def read_daily_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The current ledger: per (tenant, channel, date) sums over all deltas."""
-    deltas = spark.read.parquet(join_path(root, "deltas")).drop("batch")
-    g = deltas.groupBy("tenant", "channel", "date").agg(
-        F.sum("cost").alias("cost"),
-        *[F.sum(c).alias(c) for c in ("calls", "duration_sec", "sms_count", "sms_units")],
-    )
+    """The current ledger: per (tenant, channel, date) sums of the base and later deltas."""
+    g = ledger_deltas(spark, root).summed()
     return g.select("tenant", "channel", "date", "calls", F.col("cost").cast("double").alias(
         "cost"), "duration_sec", "sms_count", "sms_units")
 
 
+def compact_daily_ledger(spark: SparkSession, root: str) -> str | None:
+    """Fold the committed deltas into a new base so reads stay bounded."""
+    return ledger_deltas(spark, root).compact()
+
+
 def run_daily_ledger_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     q = start_daily_ledger_stream(spark, source_dir, root)
     q.awaitTermination()

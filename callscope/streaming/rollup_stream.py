@@ -12,17 +12,17 @@ closes: the rollup is the sum over all deltas, so late calls still count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callscope.operators import rollup as RU
 from callscope.operators.sessions import flatten_sessions, with_call_fields
 from callscope.runtime import join_path
-from callscope.sources.store import VersionedTable, list_children, path_exists
 from callscope.sources.tables import stream_table
+from callscope.streaming.deltas import BatchDeltas
 
 
-def _delta_path(root: str, batch_id: int) -> str:
-    return join_path(root, "deltas", f"batch={batch_id:012d}")
+def rollup_deltas(spark: SparkSession, root: str) -> BatchDeltas:
+    """The stream's campaign-level deltas and compacted bases under ``root``."""
+    return BatchDeltas(spark, root, RU.CAMPAIGN_KEYS, RU.COUNTERS)
 
 
 def start_hourly_rollup_stream(spark: SparkSession, source_dir: str, root: str,
@@ -35,9 +35,10 @@ def start_hourly_rollup_stream(spark: SparkSession, source_dir: str, root: str,
         ["session_id"]
     )
 
+    deltas = rollup_deltas(spark, root)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        campaign = RU.campaign_hourly_rollup(RU.raw_rollup_of_calls(batch))
-        campaign.write.mode("overwrite").parquet(_delta_path(root, batch_id))
+        deltas.write(RU.campaign_hourly_rollup(RU.raw_rollup_of_calls(batch)), batch_id)
 
     writer = (calls.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", join_path(root, "checkpoint")))
@@ -45,66 +46,14 @@ def start_hourly_rollup_stream(spark: SparkSession, source_dir: str, root: str,
     return writer.start()
 
 
-def _deltas(spark: SparkSession, root: str, after: int | None,
-            upto: int | None = None) -> DataFrame | None:
-    path = join_path(root, "deltas")
-    if not path_exists(spark, path):
-        return None
-    deltas = spark.read.parquet(path)
-    # Filters on the batch folder name prune whole delta folders.
-    if after is not None:
-        deltas = deltas.where(F.col("batch") > after)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch") <= upto)
-    return deltas.drop("batch")
-
-
-def _base(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, join_path(root, "base"))
-
-
-def read_campaign_rollup(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """Campaign-level rows so far: the latest compacted base plus newer deltas."""
-    base = _base(spark, root)
-    version = base.latest()
-    after = int(version) if version is not None else None
-    parts = [p for p in (base.read(version) if version else None,
-                         _deltas(spark, root, after, upto)) if p is not None]
-    if not parts:
-        raise FileNotFoundError(f"no rollup written under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def read_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The current hourly rollup: the sum of the compacted base and later deltas."""
-    return RU.hourly_rollup(read_campaign_rollup(spark, root))
+    """The current hourly rollup: the compacted base plus later deltas, summed."""
+    return RU.hourly_rollup(rollup_deltas(spark, root).rows())
 
 
 def compact_hourly_rollup(spark: SparkSession, root: str) -> str | None:
-    """Fold every committed delta into a new base version named by its last batch.
-
-    Reads stay bounded as a long-running stream adds a delta per micro-batch;
-    deltas are kept (a read skips those already folded in). Returns the new
-    base version, or None when there is nothing new.
-    """
-    path = join_path(root, "deltas")
-    if not path_exists(spark, path):
-        return None
-    batches = [int(n.split("=", 1)[1]) for n in list_children(spark, path) if n.startswith("batch=")]
-    base = _base(spark, root)
-    current = base.latest()
-    newest = max(batches, default=None)
-    if newest is None or (current is not None and newest <= int(current)):
-        return current
-    rows = read_campaign_rollup(spark, root, upto=newest)
-    summed = rows.groupBy(*RU.CAMPAIGN_KEYS).agg(
-        *[F.sum(c).alias(c) for c in RU.COUNTERS])
-    version = f"{newest:012d}"
-    base.write(summed, version)
-    return version
+    """Fold the committed deltas into a new base so reads stay bounded."""
+    return rollup_deltas(spark, root).compact()
 
 
 def run_hourly_rollup_stream(spark: SparkSession, source_dir: str, root: str,

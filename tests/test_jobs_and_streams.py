@@ -354,3 +354,10 @@ def test_stream_after_compaction_counts_new_calls_once(spark, small):
     everything = spark.read.parquet(os.path.join(src, "call_sessions.parquet"))
     want = rows(RU.hourly_rollup_from_sessions(everything))
     assert differences(rows(rollup_stream.read_hourly_rollup(spark, root)), want) == []
+
+
+def test_stream_ledger_compaction(spark, small):
+    root = tempfile.mkdtemp(prefix="ledger-compact-")
+    before = rows(ledger_stream.run_daily_ledger_stream(spark, small, root))
+    assert ledger_stream.compact_daily_ledger(spark, root) is not None
+    assert differences(rows(ledger_stream.read_daily_ledger(spark, root)), before) == []
