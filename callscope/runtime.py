@@ -66,3 +66,15 @@ def broadcast_if_small(df, max_rows: int = BROADCAST_ROW_LIMIT):
     """
     from pyspark.sql import functions as F
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def write_and_read(df, label: str):
+    """Write an intermediate table to the shared folder and read it back.
+
+    The planner then knows its real size, later steps do not compute it again,
+    and a lost executor costs no recomputation.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
