@@ -34,7 +34,7 @@ from callscope.llm.arrow_text import column_shingles, mix
 from callscope.llm.components import connected_components
 from callscope.runtime import write_and_read
 
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 
 
 def _set_keys(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -89,15 +89,19 @@ def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
-    """(gram, doc_id, n): each document's rarest n-grams, one more than a partner may miss."""
+    """(gram, doc_id, n, left): each document's rarest n-grams, one more than a partner may miss.
+
+    ``left`` counts the n-gram and those of the document that are not as rare.
+    """
     grams = sets.select("doc_id", "n", F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
     allowed = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("found"))
     return (grams.join(shared, "gram").groupBy("doc_id", "n")
             .agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("found"))
             .withColumn("allowed", allowed.cast("int")).where("allowed > 0")
-            .select("doc_id", "n", F.explode(F.slice("found", F.lit(1), F.col("allowed"))).alias("one"))
-            .select("one.gram", "doc_id", "n"))
+            .select("doc_id", "n", F.size("found").alias("known"),
+                    F.posexplode(F.slice("found", F.lit(1), F.col("allowed"))).alias("place", "one"))
+            .select("one.gram", "doc_id", "n", (F.col("known") - F.col("place")).alias("left")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -113,7 +117,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _components_of(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the documents that link with another one."""
     rare = write_and_read(_rare_grams(sets, percent), "rare-grams")
-    alike = (F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
+    # The rarest n-gram that a pair shares is followed by all others that it shares.
+    reachable = (F.least("left", "other.left") * (100 + percent) >= (F.col("n") + F.col("other.n")) * percent)
     edges, found = None, None
     for step in range(STAR_ROUNDS + 1):
         if found is None:
@@ -124,15 +129,16 @@ def _components_of(sets: DataFrame, percent: int) -> DataFrame:
             mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             rows = write_and_read(rows.join(mixed.where("low < high").select("gram"), "gram"), "open-grams")
         if step < STAR_ROUNDS:
-            # One row of each block, by a rule that tends to choose the same document for all n-grams of a group.
-            order = F.xxhash64("doc_id", F.lit(step))
-            hubs = rows.groupBy("gram").agg(F.min_by(F.struct("doc_id", "n", "component"), order).alias("other"))
+            # One row of each block: that with the fewest n-grams of its own, first of all, then of some component.
+            order = F.struct(F.xxhash64("component", F.lit(step)) if step else F.lit(0),
+                             -F.col("left") / F.col("n"), "doc_id")
+            hubs = rows.groupBy("gram").agg(F.min_by(F.struct("doc_id", "n", "left", "component"), order).alias("other"))
         else:
-            hubs = rows.select("gram", F.struct("doc_id", "n", "component").alias("other"))
+            hubs = rows.select("gram", F.struct("doc_id", "n", "left", "component").alias("other"))
         apart = F.col("component") != F.col("other.component")
         if step == STAR_ROUNDS:
             apart = F.col("component") < F.col("other.component")
-        pairs = (rows.join(hubs, "gram").where(apart & alike)
+        pairs = (rows.join(hubs, "gram").where(apart & reachable)
                  .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
                  .distinct())
         new = write_and_read(_linked(pairs, sets, percent), "links")
