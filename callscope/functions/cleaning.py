@@ -137,6 +137,6 @@ def connected(answer_time: Column, call_status: Column, lenient: bool = False) -
 
 def duration_seconds(raw: Column) -> Column:
     """Duration text -> whole seconds when it is a 32-bit integer literal, else 0."""
-    return F.when(raw.rlike(r"^-?[0-9]+$"), F.coalesce(raw.try_cast("int"), F.lit(0))).otherwise(
+    return F.when(raw.rlike(r"^-?[0-9]+\z"), F.coalesce(raw.try_cast("int"), F.lit(0))).otherwise(
         F.lit(0)
     )

@@ -19,13 +19,13 @@ from callscope.functions.text import utrim
 # optional fraction and optional Z / +hh:mm offset; or plain "date time".
 _CREATED_SHAPE = (
     r"^\d{4}-\d{2}-\d{2}(?:T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?"
-    r"| (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)$"
+    r"| (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
 )
 _FRACTION = r"^.{19}\.(\d+)"
 # Wall-clock start time, strict form.
-_START = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+_START = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 # Wall-clock start time, lenient form: T or space, unpadded fields.
-_START_LENIENT = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_START_LENIENT = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 # Event time used when neither the start time nor the write time is usable.
 FALLBACK_EVENT_TIME = _dt.datetime(2020, 1, 1)
@@ -50,10 +50,13 @@ def _seconds(sec: Column, frac: Column) -> Column:
 
 
 def _created_text(created_at: Column) -> Column:
-    """Trimmed ISO text, unwrapped from a ``{"$date": ...}`` document if needed."""
+    """Trimmed ISO text, unwrapped from a ``{"$date": ...}`` document if needed.
+
+    Only the form with ``T`` occurs wrapped; any other wrapped text is no date.
+    """
     s = utrim(created_at)
     wrapped = utrim(F.get_json_object(s, "$['$date']"))
-    return F.when(s.startswith("{"), wrapped).otherwise(s)
+    return F.when(~s.startswith("{"), s).when(F.substring(wrapped, 11, 1) == "T", wrapped)
 
 
 def _created_parts(created_at: Column) -> tuple[Column, list[Column]]:

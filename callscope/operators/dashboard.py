@@ -34,7 +34,7 @@ def _sums(*extra: Column) -> list[Column]:
         F.sum("failure").alias("negative"),
         F.sum("other").alias("other"),
         F.sum("disposed").alias("disposed"),
-        F.sum(F.col("duration_sec").cast(_DEC)).alias("_duration"),
+        F.sum(F.coalesce(F.col("duration_sec").try_cast(_DEC), F.lit(0))).alias("_duration"),
         *extra,
     ]
 

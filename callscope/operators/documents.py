@@ -41,37 +41,33 @@ def _side_by_side(frames: list[DataFrame]) -> DataFrame:
 _SUMS = ["total", "connected", "success", "failure", "other", "disposed"]
 
 
-def _part(r: DataFrame, part: str, where: Column | None = None, name: Column | None = None,
-          date: Column | None = None, hour: Column | None = None) -> DataFrame:
-    rows = r if where is None else r.where(where)
-    name = name if name is not None else F.lit(None).cast("string")
-    date = date if date is not None else F.lit(None).cast("date")
-    hour = hour if hour is not None else F.lit(None).cast("string")
-    return rows.select(
-        F.lit(part).alias("part"), name.alias("k_name"), date.alias("k_date"),
-        hour.alias("k_hour"), *_SUMS, F.col("duration_sec").cast("decimal(38,6)").alias("dur"),
-    )
+def _key(part: str, where: Column | None = None, name: Column | None = None, date: Column | None = None,
+         hour: Column | None = None) -> Column:
+    """The key under which a rollup row counts in one part of the document; null where it doesn't."""
+    key = F.struct(
+        F.lit(part).alias("part"), (F.lit(None) if name is None else name).cast("string").alias("k_name"),
+        (F.lit(None) if date is None else date).cast("date").alias("k_date"),
+        (F.lit(None) if hour is None else hour).cast("string").alias("k_hour"))
+    return key if where is None else F.when(where, key)
 
 
 def _dashboard_sums(r: DataFrame) -> DataFrame:
-    """Every dashboard grouping in one pass: a union of keyed projections, one aggregation."""
+    """Every dashboard grouping in one scan: each row is exploded to its keys, then summed once."""
     dated = F.col("date").isNotNull()
-    parts = [
-        _part(r, "kpis"),
-        _part(r, "company", name=F.col("company_name")),
-        _part(r, "region", F.col("region").isNotNull() & ~F.col("region").isin("", "UNKNOWN"),
-              name=F.col("region")),
-        _part(r, "usecase", F.col("use_case") != "UNKNOWN", name=F.col("use_case")),
-        _part(r, "language", name=F.col("language")),
-        _part(r, "date", dated, date=F.col("date")),
-        _part(r, "hour", F.col("hour_text").rlike(T.hour_label_pattern()), hour=F.col("hour_text")),
-        _part(r, "compDate", dated, name=F.col("company_name"), date=F.col("date")),
-        _part(r, "compHour", dated & F.col("hour_text").isNotNull(), name=F.col("company_name"),
-              hour=F.col("hour_text")),
-    ]
-    union = reduce(DataFrame.unionByName, parts)
-    return union.groupBy("part", "k_name", "k_date", "k_hour").agg(
-        *[F.sum(c).alias(c) for c in _SUMS], F.sum("dur").alias("dur"))
+    keys = F.array(
+        _key("kpis"),
+        _key("company", name=F.col("company_name")),
+        _key("region", F.col("region").isNotNull() & ~F.col("region").isin("", "UNKNOWN"), name=F.col("region")),
+        _key("usecase", F.col("use_case") != "UNKNOWN", name=F.col("use_case")),
+        _key("language", name=F.col("language")),
+        _key("date", dated, date=F.col("date")),
+        _key("hour", F.col("hour_text").rlike(T.hour_label_pattern()), hour=F.col("hour_text")),
+        _key("compDate", dated, name=F.col("company_name"), date=F.col("date")),
+        _key("compHour", dated & F.col("hour_text").isNotNull(), name=F.col("company_name"), hour=F.col("hour_text")),
+    )
+    duration = F.coalesce(F.col("duration_sec").try_cast("decimal(38,6)"), F.lit(0))
+    rows = r.select(F.explode(F.filter(keys, lambda key: key.isNotNull())).alias("key"), *_SUMS, duration.alias("dur"))
+    return rows.groupBy("key").agg(*[F.sum(c).alias(c) for c in [*_SUMS, "dur"]]).select("key.*", *_SUMS, "dur")
 
 
 _STD = ["total", "connected", "positive", "negative", "other", "disposed", "success",
@@ -141,7 +137,7 @@ def dashboard_document(r: DataFrame, as_of: Column) -> DataFrame:
     def arr(name: str) -> Column:
         return F.coalesce(F.col(f"p_{name}"), empty)
 
-    kpi = arr("kpis")[0]
+    kpi = F.get(arr("kpis"), F.lit(0))
 
     def k(field: str, typ: str = "long") -> Column:
         return F.coalesce(kpi[field], F.lit(0)).cast(typ)

@@ -144,10 +144,10 @@ def stored_as_counters(typed: DataFrame) -> DataFrame:
 def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """Sum stored and delta rows per seven-part text key (duplicates summed)."""
     cols = [*ROLLUP_TEXT_KEYS, *COUNTERS]
-    both = stored.select(*cols).withColumn("duration_sec", F.col("duration_sec").cast(
-        "decimal(38,6)")).unionByName(
-        delta.select(*cols).withColumn("duration_sec", F.col("duration_sec").cast("decimal(38,6)"))
-    )
+    # A duration beyond any decimal is no duration and counts as 0.
+    exact = F.coalesce(F.col("duration_sec").try_cast("decimal(38,6)"), F.lit(0))
+    both = stored.select(*cols).withColumn("duration_sec", exact).unionByName(
+        delta.select(*cols).withColumn("duration_sec", exact))
     g = both.groupBy(*ROLLUP_TEXT_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTERS])
     return g.select(
         *ROLLUP_TEXT_KEYS,
@@ -200,15 +200,24 @@ def top_n_per_tenant(df: DataFrame, n: int, order: list[Column], salt_buckets: i
     return first.withColumn("_rn", F.row_number().over(w2)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def advance_done(done: DataFrame, processed: DataFrame, as_of: Column,
-                 keep: int = DONE_KEEP) -> DataFrame:
-    """New done set: old pairs (earliest done_at) plus newly processed ones, newest kept."""
+def advance_done(done: DataFrame, processed: DataFrame, as_of: Column, keep: int = DONE_KEEP,
+                 still_open: DataFrame | None = None) -> DataFrame:
+    """New done set: old pairs (earliest done_at) plus newly processed ones, newest kept.
+
+    Beyond the ``keep`` newest pairs of a tenant, those in ``still_open`` stay
+    as well: executions young enough for a later run to choose them again.
+    """
     old = done.groupBy("tenant", "execution_id").agg(F.min("done_at").alias("done_at"))
     new = processed.select("tenant", "execution_id").distinct().join(
         old.select("tenant", "execution_id"), ["tenant", "execution_id"], "left_anti"
     ).withColumn("done_at", as_of)
     merged = old.unionByName(new)
-    return top_n_per_tenant(merged, keep, [F.col("done_at").desc(), F.col("execution_id").desc()])
+    newest = top_n_per_tenant(merged, keep, [F.col("done_at").desc(), F.col("execution_id").desc()])
+    if still_open is None:
+        return newest
+    pair = ["tenant", "execution_id"]
+    older = merged.join(still_open.select(*pair), pair, "left_semi").join(newest.select(*pair), pair, "left_anti")
+    return newest.unionByName(older)
 
 
 def advance_run_state(run_state: DataFrame, active_tenants: DataFrame, as_of: Column) -> DataFrame:
@@ -271,7 +280,7 @@ def guard_empty_refresh(snapshot: DataFrame, fetched: DataFrame, cutoffs: DataFr
         F.count_distinct("doc_id").alias("fetched")
     )
     tail = snapshot.join(cutoffs.select("tenant", "channel", "since"), ["tenant", "channel"],
-                         "left").where(F.col("since").isNull() | (F.col("date") > F.col("since")))
+                         "left").where(F.col("date") > F.col("since"))
     tail_pairs = tail.select("tenant", "channel").distinct().withColumn("_tail", F.lit(True))
     out = pairs.join(counts, ["tenant", "channel"], "left").join(
         tail_pairs, ["tenant", "channel"], "left"

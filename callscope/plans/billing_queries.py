@@ -12,7 +12,7 @@ from callscope.operators import calendar as CAL
 from callscope.operators import documents as DOC
 from callscope.operators import incremental as I
 from callscope.plans.common import BILLING_RUN_AT, REFERENCE_DATE, Tables, reference_date_of
-from callscope.runtime import join_path, materialize, new_work_dir
+from callscope.runtime import join_path, new_work_dir, write_and_read
 from callscope.sources.documents import read_json_document, write_json_document
 from callscope.sources.ledger_store import load_ledger, save_ledger
 
@@ -213,7 +213,7 @@ def billing_document(spark: SparkSession, base_dir: str,
     from callscope.plans.jobs import refreshed_ledger
     t = Tables(spark, base_dir)
     # The refreshed ledger feeds every part of the document: compute it once.
-    ledger = materialize(refreshed_ledger(t, reference_date_of(run_at)))
+    ledger = write_and_read(refreshed_ledger(t, reference_date_of(run_at)), "ledger")
     return billing_document_of(t, ledger, run_at)
 
 

@@ -10,7 +10,6 @@ written after the rollup or ledger it describes, and the done set last.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,47 +23,11 @@ from callscope.plans import dashboard_queries as DQ
 from callscope.plans import incremental_queries as IQ
 from callscope.plans.common import BILLING_RUN_AT, SESSION_AS_OF, Tables, reference_date_of
 from callscope.functions.timeparse import parse_hour_label, parse_label_date
-from callscope.runtime import broadcast_if_small, join_path, materialize, new_work_dir
-from callscope.sources import schemas as SC
+from callscope.plans.stores import BillingStore, SessionStore
+from callscope.runtime import join_path, new_work_dir, write_and_read
 from callscope.sources.ledger_store import to_stored_ledger
 from callscope.sources.rollup_text import write_rollup_csv
-from callscope.sources.store import VersionedTable, run_id
-from pyspark.sql.types import (
-    DoubleType, LongType, StringType, StructField, StructType,
-)
-
-ROLLUP_TABLE = StructType(
-    [StructField(c, StringType()) for c in I.ROLLUP_TEXT_KEYS]
-    + [StructField(c, DoubleType() if c == "duration_sec" else LongType()) for c in RU.COUNTERS]
-)
-
-
-@dataclass
-class SessionStore:
-    """Tables of the hourly job under one root folder."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def rollup(self) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.root, "rollup"), ROLLUP_TABLE)
-
-    @property
-    def run_state(self) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.root, "run_state"), SC.RUN_STATE)
-
-    @property
-    def done(self) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.root, "done"), SC.DONE_EXECUTIONS,
-                              partition_by=None)
-
-    def export_path(self, version: str, what: str) -> str:
-        return join_path(self.root, "exports", what, f"v={version}")
-
-
-def _stored_counters(typed: DataFrame) -> DataFrame:
-    return I.stored_as_counters(typed)
+from callscope.sources.store import run_id
 
 
 def run_hourly_job(spark: SparkSession, tables: Tables, store: SessionStore,
@@ -73,28 +36,25 @@ def run_hourly_job(spark: SparkSession, tables: Tables, store: SessionStore,
                    lenient: bool = False) -> DataFrame:
     """One hourly run: select, roll up, upsert, export, then advance state.
 
-    Prior rollup, state and done set come from the store's latest versions
-    before this run, or from ``tables`` when the store is new.
+    The done set is written last, so its versions tell which runs are complete.
+    Prior rollup, state and done set all come from the latest complete run
+    before this one, or from ``tables`` when there is none: what a stopped run
+    left behind is never built upon.
     """
     version = run_id(as_of)
     if store.done.has(version):
         return store.rollup.read(version)
 
-    prior_rollup = store.rollup.read(before=version)
-    stored = prior_rollup if prior_rollup is not None else _stored_counters(tables.typed_rollup())
-    state = store.run_state.read(before=version)
-    state = state if state is not None else tables.run_state
-    done = store.done.read(before=version)
-    done = done if done is not None else tables.done_executions
+    prior = store.done.latest(before=version)
+    stored = store.rollup.read(prior) if prior else I.stored_as_counters(tables.typed_rollup())
+    state = store.run_state.read(prior) if prior else tables.run_state
+    done = store.done.read(prior) if prior else tables.done_executions
 
     at = I.instant_lit(as_of)
-    tenants = materialize(I.select_tenants(tables.call_sessions, include, exclude))
-    state = materialize(state)
-    chosen = materialize(I.new_executions(tables.executions, state, done, at, lookback_hours)
-                         .join(tenants, "tenant", "left_semi"))
-    branches = materialize(I.tenant_branches(tenants, state, chosen))
-    selected = I.select_incremental_sessions(
-        tables.flat_sessions(), broadcast_if_small(branches), broadcast_if_small(chosen), at)
+    found = write_and_read(tables.call_sessions.select("tenant").distinct(), "tenants")
+    tenants = write_and_read(I.select_tenants(found, include, exclude), "tenants")
+    chosen = I.new_executions(tables.executions, state, done, at, lookback_hours)
+    branches, chosen, selected = IQ.select_calls(tables, tenants, state, chosen, at)
     delta = IQ.delta_rollup(selected, lenient)
 
     covered = tenants.select(F.col("tenant").alias("company_name"))
@@ -109,8 +69,8 @@ def run_hourly_job(spark: SparkSession, tables: Tables, store: SessionStore,
     DQ.build_dashboard_document(spark, D.reclean_rollup(_as_typed(new_rollup)), as_of,
                                 store.export_path(version, "dashboard"))
 
-    candidates = tables.call_sessions.select("tenant").unionByName(state.select("tenant"))
-    active = materialize(I.active_tenants(candidates, include, exclude))
+    active = write_and_read(
+        I.active_tenants(found.unionByName(state.select("tenant")), include, exclude), "tenants")
     processed = I.new_executions(tables.executions, state, done, at, lookback_hours).join(
         active, "tenant", "left_semi")
     untouched_state = state.join(active, "tenant", "left_anti")
@@ -118,7 +78,9 @@ def run_hourly_job(spark: SparkSession, tables: Tables, store: SessionStore,
     store.run_state.write(new_state.unionByName(untouched_state.select("tenant", "last_time")),
                           version)
     untouched_done = done.join(active, "tenant", "left_anti")
-    new_done = I.advance_done(done.join(active, "tenant", "left_semi"), processed, at)
+    still_open = tables.executions.where(
+        F.col("created_at") > at - F.make_dt_interval(F.lit(0), F.lit(lookback_hours)))
+    new_done = I.advance_done(done.join(active, "tenant", "left_semi"), processed, at, still_open=still_open)
     store.done.write(new_done.unionByName(untouched_done.select(*new_done.columns)), version)
     return new_rollup
 
@@ -135,11 +97,12 @@ def _as_typed(rollup_text: DataFrame) -> DataFrame:
     )
 
 
-def hourly_session_job(spark: SparkSession, base_dir: str,
-                       as_of: _dt.datetime = SESSION_AS_OF) -> DataFrame:
+def hourly_session_job(spark: SparkSession, base_dir: str, as_of: _dt.datetime = SESSION_AS_OF,
+                       include: list[str] | None = None, exclude: list[str] | None = None,
+                       lookback_hours: int = I.LOOKBACK_HOURS, lenient: bool = False) -> DataFrame:
     """The hourly job over the given tables, into a fresh store."""
     store = SessionStore(spark, new_work_dir(spark, "hourly-job"))
-    return run_hourly_job(spark, Tables(spark, base_dir), store, as_of)
+    return run_hourly_job(spark, Tables(spark, base_dir), store, as_of, include, exclude, lookback_hours, lenient)
 
 
 def run_full_rebuild(spark: SparkSession, tables: Tables, store: SessionStore,
@@ -172,24 +135,6 @@ def rollup_full_rebuild(spark: SparkSession, base_dir: str,
 
 # -------------------------------------------------------------- billing jobs
 
-@dataclass
-class BillingStore:
-    """Tables of the nightly billing job under one root folder."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def ledger(self) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.root, "ledger"), SC.LEDGER,
-                              partition_by=["tenant"])
-
-    @property
-    def status(self) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.root, "status"))
-
-    def export_path(self, version: str, what: str) -> str:
-        return join_path(self.root, "exports", what, f"v={version}")
 
 
 def refreshed_ledger(t: Tables, ref_date: _dt.date, snapshot: DataFrame | None = None) -> DataFrame:

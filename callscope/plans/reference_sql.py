@@ -765,7 +765,7 @@ SELECT p.tenant, p.channel,
   (SELECT count(DISTINCT doc_id) FROM fetched f WHERE f.tenant = p.tenant AND f.channel = p.channel) = 0
     AND EXISTS (SELECT 1 FROM ledger_snapshot l JOIN cut c USING (tenant, channel)
                 WHERE l.tenant = p.tenant AND l.channel = p.channel
-                  AND (c.since IS NULL OR l.date > c.since)) AS restored
+                  AND l.date > c.since) AS restored
 FROM (SELECT DISTINCT tenant, channel FROM ledger_snapshot) p
 """
 

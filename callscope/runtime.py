@@ -1,14 +1,14 @@
 """Where jobs keep their tables, checkpoints and documents.
 
 On a cluster the shared folder named by ``spark.checkpoint.dir`` is used, so
-every executor and a restarted driver see the same files. A session that has
-none (a local test run) gets a fresh temporary folder set as its checkpoint
-directory.
+every executor and a restarted driver see the same files. Only a session with a
+local master may do without: it gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -16,9 +16,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a local one only if unset."""
+    """The session's shared checkpoint folder; a local session without one gets a temporary folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="callscope-")
         sc.setCheckpointDir(root)
@@ -43,31 +45,6 @@ def join_path(root: str, *parts: str) -> str:
     return _join(root, *parts)
 
 
-def materialize(df):
-    """Write a small intermediate result to the checkpoint folder and cut its lineage.
-
-    Used for per-run tables (tenants, branches, chosen executions) that several
-    later steps read, so they are computed once instead of once per use.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-# Largest per-run table (tenants, branches, chosen executions) broadcast to
-# every task; beyond it the planner's shuffle join is used.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_ROW_LIMIT):
-    """Mark an already materialized table for broadcast only when it is small.
-
-    The row count is taken from the materialized data, so the size bound is
-    checked, not assumed; a larger table is left to a shuffle join.
-    """
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def write_and_read(df, label: str):
     """Write an intermediate table to the shared folder and read it back.
 

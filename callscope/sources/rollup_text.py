@@ -13,30 +13,22 @@ from pyspark.sql import functions as F
 from callscope.functions.text import utrim
 from callscope.functions.timeparse import parse_label_date
 
-# Export header, in column order: keys, volume, duration, outcomes, rates.
-CSV_HEADER = [
-    "Company name", "State", "Use case wise", "Language", "Region",
-    "Date", "Hour",
-    "Total_calls", "Connected_calls", "Connected rate",
-    "Total_duration_seconds", "Total_duration_minutes", "Total_duration_hours",
-    "Positive disposition", "Negative disposition", "Other disposition",
-    "Disposed calls",
-    "Success rate", "Efficiency rate", "Listen Count", "Listen rate",
+# Columns of the export in order: header, column of the rollup, column of the stored text (None: derived, not read back).
+EXPORT_COLUMNS = [
+    ("Company name", "company_name", "company_name"), ("State", "state", "state"),
+    ("Use case wise", "use_case", "use_case"), ("Language", "language", "language"), ("Region", "region", "region"),
+    ("Date", "date_text", "date_text"), ("Hour", "hour_text", "hour_text"),
+    ("Total_calls", "total", "total_calls"), ("Connected_calls", "connected", "connected_calls"),
+    ("Connected rate", "connected_rate", None),
+    ("Total_duration_seconds", "duration_sec", "total_duration_seconds"),
+    ("Total_duration_minutes", "duration_minutes", None), ("Total_duration_hours", "duration_hours", None),
+    ("Positive disposition", "success", "positive_disposition"),
+    ("Negative disposition", "failure", "negative_disposition"),
+    ("Other disposition", "other", "other_disposition"), ("Disposed calls", "disposed", "disposed_calls"),
+    ("Success rate", "success_rate", None), ("Efficiency rate", "efficiency_rate", None),
+    ("Listen Count", "listen", None), ("Listen rate", "listen_rate", None),
 ]
 
-# Export header -> stored column name.
-HEADER_TO_COLUMN = {
-    "Company name": "company_name", "State": "state", "Use case wise": "use_case",
-    "Language": "language", "Region": "region", "Date": "date_text", "Hour": "hour_text",
-    "Total_calls": "total_calls", "Connected_calls": "connected_calls",
-    "Total_duration_seconds": "total_duration_seconds",
-    "Positive disposition": "positive_disposition",
-    "Negative disposition": "negative_disposition",
-    "Other disposition": "other_disposition", "Disposed calls": "disposed_calls",
-}
-
-TEXT_COLUMNS = list(dict.fromkeys(HEADER_TO_COLUMN.values()))
-
 KEY_TEXT = ["company_name", "state", "use_case", "language", "region", "date_text", "hour_text"]
 
 TYPED_COLUMNS = [
@@ -65,12 +57,12 @@ def read_rollup_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("multiLine", True).csv(path))
+           .option("multiLine", True).option("escape", '"').csv(path))
     renamed = raw.select([F.col(f"`{c}`").alias(c.strip()) for c in raw.columns])
     present = set(renamed.columns)
     return renamed.select([
         (F.col(f"`{h}`") if h in present else F.lit(None).cast("string")).alias(col)
-        for h, col in HEADER_TO_COLUMN.items()
+        for h, _, col in EXPORT_COLUMNS if col
     ])
 
 
@@ -98,22 +90,18 @@ def typed_rollup(text: DataFrame) -> DataFrame:
     )
 
 
+def _plain(name: str, kind: str) -> Column:
+    """A number without exponent: doubles over ten million would read ``1.2345678E7`` otherwise."""
+    if kind != "double":
+        return F.col(name)
+    decimal = F.regexp_replace(F.col(name).try_cast("decimal(38,6)").cast("string"), r"(\.\d*?)0+$", "$1")
+    return F.coalesce(F.regexp_replace(decimal, r"\.$", ".0"), F.col(name).cast("string"))
+
+
 def export_frame(rollup: DataFrame) -> DataFrame:
     """Rollup rows (text keys, counters, rates) -> the 21 export columns in order."""
-    cols = {
-        "Company name": "company_name", "State": "state", "Use case wise": "use_case",
-        "Language": "language", "Region": "region", "Date": "date_text", "Hour": "hour_text",
-        "Total_calls": "total", "Connected_calls": "connected",
-        "Connected rate": "connected_rate",
-        "Total_duration_seconds": "duration_sec",
-        "Total_duration_minutes": "duration_minutes",
-        "Total_duration_hours": "duration_hours",
-        "Positive disposition": "success", "Negative disposition": "failure",
-        "Other disposition": "other", "Disposed calls": "disposed",
-        "Success rate": "success_rate", "Efficiency rate": "efficiency_rate",
-        "Listen Count": "listen", "Listen rate": "listen_rate",
-    }
-    return rollup.select([F.col(src).alias(h) for h, src in cols.items()])
+    kinds = dict(rollup.dtypes)
+    return rollup.select([_plain(column, kinds[column]).alias(header) for header, column, _ in EXPORT_COLUMNS])
 
 
 def write_rollup_csv(rollup_with_rates: DataFrame, path: str) -> None:
@@ -121,4 +109,4 @@ def write_rollup_csv(rollup_with_rates: DataFrame, path: str) -> None:
     (export_frame(rollup_with_rates).write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("escape", '"').csv(path))

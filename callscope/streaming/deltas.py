@@ -52,6 +52,11 @@ class BatchDeltas:
             deltas = deltas.where(F.col("batch") <= upto)
         return deltas.drop("batch")
 
+    def committed(self) -> int | None:
+        """The last batch that the stream's checkpoint records as done; None before the first."""
+        names = list_children(self.spark, join_path(self.root, "checkpoint", "commits"))
+        return max((int(name) for name in names if name.isdigit()), default=None)
+
     def rows(self, upto: int | None = None) -> DataFrame:
         """Unsummed rows: the latest base and the deltas after it (up to ``upto``)."""
         version = self.base.latest()
@@ -68,13 +73,18 @@ class BatchDeltas:
             *[F.sum(m).alias(m) for m in self.measures])
 
     def compact(self) -> str | None:
-        """Fold committed deltas into a new base; returns its version (None if nothing)."""
+        """Fold committed deltas into a new base; returns its version (None if nothing).
+
+        A batch that is still being written, or will be replayed after a stop,
+        stays a delta of its own.
+        """
         if not path_exists(self.spark, self._deltas_root):
             return None
         batches = [int(n.split("=", 1)[1]) for n in list_children(self.spark, self._deltas_root)
                    if n.startswith("batch=")]
         current = self.base.latest()
-        newest = max(batches, default=None)
+        done = self.committed()
+        newest = max((batch for batch in batches if done is not None and batch <= done), default=None)
         if newest is None or (current is not None and newest <= int(current)):
             return current
         version = f"{newest:012d}"

@@ -16,7 +16,7 @@ from callscope.operators import incremental as I
 from callscope.operators import rollup as RU
 from callscope.plans import jobs
 from callscope.plans.common import Tables
-from callscope.plans.compare import differences
+from compare import differences
 from callscope.streaming import executions_stream, ledger_stream, rollup_stream
 
 UTC = dt.timezone.utc
@@ -71,7 +71,9 @@ def test_stream_ledger_equals_batch(spark, small):
         "tenant", "channel", "date", "calls", "cost", "duration_sec", "sms_count", "sms_units"))
     assert differences(got, want) == []
     # Undated documents are set aside, not dropped silently.
-    assert spark.read.parquet(os.path.join(root, "quarantine")).count() >= 0
+    docs = I.raw_billing_docs(t.call_docs(), t.sms_docs()).dropDuplicates(["channel", "doc_id"])
+    undated = docs.where(B.doc_date(F.col("year"), F.col("month"), F.col("day")).isNull()).count()
+    assert spark.read.parquet(os.path.join(root, "quarantine")).count() == undated > 0
 
 
 def test_stream_executions_once_across_restart(spark, small):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import timeparse as T
 from callscope.operators import sessions as S
-from callscope.plans.compare import differences
+from compare import differences
 from callscope.sources.ledger_store import load_ledger, save_ledger
 from callscope.sources.tables import read_table
 

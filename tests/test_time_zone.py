@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import timeparse as T
 from callscope.plans import billing_queries, session_queries
-from callscope.plans.compare import differences
+from compare import differences
 
 
 def snapshot(spark, folder):
