@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from callscope.functions import cleaning as C
 from callscope.functions import timeparse as T
 from callscope.functions.cleaning import DEFAULT_VOCABULARY, Vocabulary
+from callscope.functions.text import utrim
 
 # Flat names of the twelve nested leaves the jobs use.
 LEAVES = {
@@ -119,9 +120,14 @@ CLEAN_COLUMNS = [
 
 def clean_sessions(docs: DataFrame, lenient: bool = False,
                    vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """One cleaned, typed row per distinct call with every derived field."""
+    """One cleaned, typed row per distinct call with every derived field.
+
+    Lenient mode also trims the campaign name.
+    """
     calls = with_call_fields(flatten_sessions(docs), lenient, vocabulary)
     calls = with_clean_dimensions(calls, vocabulary)
+    if lenient:
+        calls = calls.withColumn("campaign", utrim(F.col("campaign")))
     return calls.select(*CLEAN_COLUMNS).distinct()
 
 

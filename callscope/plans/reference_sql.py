@@ -860,7 +860,9 @@ def _lenient_start(col: str) -> str:
     return f"(CASE WHEN regexp_matches({t}, '{_START_L}') THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END)"
 
 
-HOURLY_ROLLUP_LENIENT = _CAMPAIGN.replace(
+def _lenient(sql: str) -> str:
+    """The looser parsing rules in SQL that starts with ``CALLS``."""
+    return sql.replace(
     "CASE WHEN regexp_matches(d.start_time, '" + _START + "') THEN try_strptime(d.start_time, '%Y-%m-%d %H:%M:%S') END",
     _lenient_start("d.start_time"),
 ).replace(
@@ -879,7 +881,71 @@ HOURLY_ROLLUP_LENIENT = _CAMPAIGN.replace(
 ).replace(
     "  FROM docs d JOIN created c USING (session_id)",
     "  FROM docs d JOIN created c USING (session_id) WHERE c.created_wall IS NOT NULL",
-) + "SELECT * FROM hourly"
+)
+
+
+HOURLY_ROLLUP_LENIENT = _lenient(_CAMPAIGN) + "SELECT * FROM hourly"
+CLEAN_SESSIONS_LENIENT = _lenient(CLEAN_SESSIONS).replace("use_case, campaign\nFROM", f"use_case, {trim_ws('campaign')}\nFROM")
+
+RAW_VALUE_REPORT = CALLS + f"""
+SELECT field, raw, cleaned, count(*) AS sessions, count(DISTINCT tenant) AS tenants FROM (
+  SELECT 'language' AS field, lang_raw AS raw, language AS cleaned, tenant FROM calls
+  UNION ALL SELECT 'state', state_raw, state0, tenant FROM calls
+  UNION ALL SELECT 'region', region_raw, region0, tenant FROM calls
+  UNION ALL SELECT 'use_case', flag_raw, use_case, tenant FROM calls
+  UNION ALL SELECT 'outcome', code, outcome, tenant FROM calls)
+WHERE raw IS NOT NULL GROUP BY field, raw, cleaned
+"""
+
+USAGE_BILLING_RECONCILIATION = CALLS + LEDGERS.replace("WITH cdocs", ", cdocs") + """
+, made AS (
+  SELECT tenant, event_date AS date, count(*) AS n, count(*) FILTER (WHERE connected) AS c, sum(duration_sec)::BIGINT AS s
+  FROM calls GROUP BY ALL
+)
+SELECT tenant, date, coalesce(n, 0), coalesce(c, 0), coalesce(s, 0), coalesce(calls, 0), coalesce(duration_sec, 0),
+  coalesce(cost::DOUBLE, 0), coalesce(calls, 0) - coalesce(n, 0)
+FROM made FULL JOIN call_ledger USING (tenant, date)
+"""
+
+LEDGER_CORRECTION_AUDIT = LEDGERS + f"""
+, billed AS (
+  SELECT tenant, 'call' AS channel, date, calls AS n, duration_sec AS u, cost FROM call_ledger
+  UNION ALL SELECT tenant, 'sms', date, sms_count, sms_units, cost FROM sms_ledger
+),
+stored AS (
+  SELECT tenant, channel, date, coalesce(CASE channel WHEN 'call' THEN calls ELSE sms_count END, 0) AS n,
+    coalesce(CASE channel WHEN 'call' THEN duration_sec ELSE sms_units END, 0) AS u, coalesce(cost, 0) AS cost
+  FROM (SELECT DISTINCT * FROM ledger_snapshot)
+),
+marks AS (
+  SELECT tenant, channel, max(CASE WHEN {_ACTIVE} THEN date END) AS mark FROM ledger_snapshot GROUP BY ALL
+)
+SELECT tenant, channel, date,
+  CASE WHEN s.n IS NULL THEN 'missing' WHEN b.n IS NULL THEN 'gone'
+       WHEN s.n = b.n AND s.u = b.u AND round_even(s.cost, 2) = round_even(b.cost, 2) THEN 'same' ELSE 'changed' END,
+  mark IS NULL OR date > least(mark, {_REF}) - 3,
+  coalesce(s.n, 0), coalesce(b.n, 0), coalesce(s.cost::DOUBLE, 0), coalesce(b.cost::DOUBLE, 0)
+FROM stored s FULL JOIN billed b USING (tenant, channel, date) LEFT JOIN marks USING (tenant, channel)
+"""
+
+IMPORT_LEDGER_JSON = r"""
+WITH channels AS (
+  SELECT tenant, unnest(['call', 'sms']) AS channel, body::JSON AS body FROM ledger_json WHERE json_valid(body)
+),
+days AS (
+  SELECT tenant, channel, body -> channel AS found, unnest(json_keys(body -> channel)) AS day FROM channels
+),
+dated AS (
+  SELECT tenant, channel, day::DATE AS date, map_extract_value(found::MAP(VARCHAR, JSON), day) AS m FROM days
+  WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(day AS DATE) IS NOT NULL
+)
+SELECT tenant, channel, date, coalesce((m ->> 'cost')::DOUBLE, 0),
+  CASE channel WHEN 'call' THEN coalesce((m ->> 'calls')::BIGINT, 0) END,
+  CASE channel WHEN 'call' THEN coalesce((m ->> 'duration_sec')::BIGINT, 0) END,
+  CASE channel WHEN 'sms' THEN coalesce((m ->> 'sms_count')::BIGINT, 0) END,
+  CASE channel WHEN 'sms' THEN coalesce((m ->> 'sms_units')::BIGINT, 0) END
+FROM dated
+"""
 
 
 def oracle_sql() -> dict[str, str]:
@@ -900,7 +966,8 @@ def oracle_sql() -> dict[str, str]:
         "SELECT_INCREMENTAL_SESSIONS", "UPSERT_ROLLUP", "ADVANCE_SESSION_STATE",
         "REFRESH_LEDGER_TAIL", "GUARD_EMPTY_REFRESH", "BILLING_RUN_STATUS",
         "TENANT_BILLING_SUMMARY", "BILLING_PERIOD_BACKFILL", "SELECT_TENANTS",
-        "DAILY_LEDGER_STORE", "CLEAN_SESSIONS",
+        "DAILY_LEDGER_STORE", "CLEAN_SESSIONS", "CLEAN_SESSIONS_LENIENT", "RAW_VALUE_REPORT",
+        "USAGE_BILLING_RECONCILIATION", "LEDGER_CORRECTION_AUDIT", "IMPORT_LEDGER_JSON",
     ]
     g = globals()
     return {n.lower(): g[n] for n in names}

@@ -110,6 +110,11 @@ def clean_sessions(spark: SparkSession, base_dir: str, lenient: bool = False,
     return spark.read.schema(schema).parquet(out).select(*S.CLEAN_COLUMNS)
 
 
+def clean_sessions_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned call table under the looser parsing rules."""
+    return clean_sessions(spark, base_dir, lenient=True)
+
+
 def raw_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calls per tenant, hour and raw dimension text, with the basic counters."""
     return RU.raw_hourly_rollup(Tables(spark, base_dir).call_sessions)

@@ -93,6 +93,8 @@ FLOORS = _s(
     ("calls", LongType()), ("cost", DecimalType(18, 4)), ("duration_sec", LongType()),
 )
 
+LEDGER_JSON = _s(("tenant", StringType()), ("body", StringType()))
+
 TABLE_SCHEMAS = {
     "call_sessions": CALL_SESSIONS,
     "executions": EXECUTIONS,
@@ -101,6 +103,7 @@ TABLE_SCHEMAS = {
     "call_billing": CALL_BILLING,
     "sms_billing": SMS_BILLING,
     "ledger_snapshot": LEDGER,
+    "ledger_json": LEDGER_JSON,
     "rollup_store": ROLLUP_TEXT,
     "tenants": TENANTS,
     "floors": FLOORS,
