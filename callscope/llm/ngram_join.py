@@ -19,6 +19,10 @@ done only where a pair can still reach the wanted likeness:
    between components is lost.
 
 Overlaps are counted on whole sets and compared in whole numbers.
+
+Counts per n-gram and per set are written before rows are joined with them.
+Such a join reads both sides through plain shuffles, which Spark splits where
+one n-gram or one group of copies holds a large part of all rows.
 """
 
 from __future__ import annotations
@@ -94,7 +98,7 @@ def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
     ``left`` counts the n-gram and those of the document that are not as rare.
     """
     grams = sets.select("doc_id", "n", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = write_and_read(grams.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1"), "shared-grams")
     allowed = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("found"))
     return (grams.join(shared, "gram").groupBy("doc_id", "n")
             .agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("found"))
@@ -127,12 +131,14 @@ def _components_of(sets: DataFrame, percent: int) -> DataFrame:
             rows = (rare.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
             mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            rows = write_and_read(rows.join(mixed.where("low < high").select("gram"), "gram"), "open-grams")
+            mixed = write_and_read(mixed.where("low < high").select("gram"), "mixed-grams")
+            rows = write_and_read(rows.join(mixed, "gram"), "open-grams")
         if step < STAR_ROUNDS:
             # One row of each block: that with the fewest n-grams of its own, first of all, then of some component.
             order = F.struct(F.xxhash64("component", F.lit(step)) if step else F.lit(0),
                              -F.col("left") / F.col("n"), "doc_id")
             hubs = rows.groupBy("gram").agg(F.min_by(F.struct("doc_id", "n", "left", "component"), order).alias("other"))
+            hubs = write_and_read(hubs, "hubs")
         else:
             hubs = rows.select("gram", F.struct("doc_id", "n", "left", "component").alias("other"))
         apart = F.col("component") != F.col("other.component")
@@ -175,7 +181,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, words: int = 5
     groups = _components_of(sets, percent).withColumnRenamed("node", "owner")
     owners = (owners.withColumnRenamed("doc_id", "owner").join(groups, "owner", "left")
               .select("set_key", "n_shingles", F.coalesce("component", "owner").alias("component_id")))
-    return (measured.join(owners, ["set_key", "n_shingles"], "left")
+    return (measured.join(write_and_read(owners, "set-groups"), ["set_key", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
