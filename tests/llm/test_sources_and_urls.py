@@ -30,6 +30,15 @@ def test_targets_and_whole_documents(spark):
     assert source_mix.mix_plan(docs.limit(0), spark.createDataFrame([], "source string, weight int")).count() == 0
 
 
+def test_documents_too_large_for_the_rest_are_passed_over(spark):
+    sizes = {name: [20_000, *100 * [100]] for name in "abcdefgh"} | {"rest": 120 * [1000]}
+    rows = [(f"{name}-{k}", name, size, None) for name, own in sizes.items() for k, size in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id string, source string, size long, quality double")
+    plan = source_mix.mix_plan(docs, spark.createDataFrame([("rest", 32)], "source string, weight int"))
+    taken = plan.groupBy(F.substring_index("doc_id", "-", 1)).agg(F.sum(F.col("copies") * F.col("size"))).collect()
+    assert dict(map(tuple, taken)) == {name: 9000 for name in "abcdefgh"} | {"rest": 288_000}
+
+
 def test_better_documents_are_drawn_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "a").otherwise("b").alias("source"),
                                     F.lit(10).cast("long").alias("size"), (F.col("id") % 2 * 3 + 1.0).alias("quality"))
