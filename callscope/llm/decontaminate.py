@@ -3,7 +3,9 @@
 Texts become templates: numbers, names and units are replaced by typed
 placeholders, the rest is lower-cased and stripped of punctuation. Windows of
 template words are looked up in the windows of the benchmark by a hash join.
-Where they meet, the placeholders are compared: a question that was given new
+Names show only by their capitals, so windows are also looked up with the names
+as plain words, which finds copies in other case.
+Where windows meet, the placeholders are compared: a question that was given new
 values uses one new value wherever the original repeats one. Copies whose
 slots contradict each other only resemble the question and do not count.
 
@@ -37,18 +39,34 @@ def normal_words(text: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+", " ")))
 
 
+def _without_values(words: Column) -> Column:
+    """``normal_words`` with placeholders for numbers and units; names keep their marks."""
+    words = F.regexp_replace(words, r"(?<![^ ])\p{N}+(?![^ ])", "<number>")
+    return F.regexp_replace(words, rf"(?<=<number> ){_NAME}?(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
+
+
+def _without_names(words: Column) -> Column:
+    return F.regexp_replace(words, rf"{_NAME}[^ ]+", "<name>")
+
+
 def template_of(words: Column) -> Column:
     """The template of ``normal_words``; it has the same number of words."""
-    words = F.regexp_replace(words, rf"{_NAME}[^ ]+", "<name>")
-    words = F.regexp_replace(words, r"(?<![^ ])\p{N}+(?![^ ])", "<number>")
-    return F.regexp_replace(words, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
+    return _without_names(_without_values(words))
 
 
 def _windows(table: DataFrame, key: str, place: str) -> DataFrame:
-    """(key, place, window) of every run of ``WINDOW_WORDS`` template words."""
+    """(key, place, window, plain) of every run of ``WINDOW_WORDS`` template words.
+
+    A window with names comes twice: with placeholders and with the names as ``plain`` words.
+    """
     pattern = rf"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{WINDOW_WORDS - 1}}}))"
-    found = F.regexp_extract_all(template_of(normal_words(F.col("text"))), F.lit(pattern), F.lit(1))
-    return table.select(key, F.posexplode(found).alias(place, "window"))
+    found = F.regexp_extract_all(_without_values(normal_words(F.col("text"))), F.lit(pattern), F.lit(1))
+    general = F.struct(_without_names(F.col("window")).alias("window"), F.lit(False).alias("plain"))
+    plain = F.struct(F.translate("window", _NAME, "").alias("window"), F.lit(True).alias("plain"))
+    both = F.when(F.contains("window", F.lit(_NAME)), F.array(general, plain)).otherwise(
+        F.array(F.struct("window", F.lit(False).alias("plain"))))
+    return (table.select(key, F.posexplode(found).alias(place, "window"))
+            .select(key, place, F.explode(both).alias("found")).select(key, place, "found.*"))
 
 
 def _slots(table: DataFrame, key: str, place: str, value: str) -> DataFrame:
@@ -56,7 +74,7 @@ def _slots(table: DataFrame, key: str, place: str, value: str) -> DataFrame:
     words = table.select(key, normal_words(F.col("text")).alias("words"))
     both = F.arrays_zip(F.split("words", " ").alias("own"), F.split(template_of(F.col("words")), " ").alias("kind"))
     return (words.select(key, F.posexplode(both).alias(place, "word")).where(F.col("word.kind").startswith("<"))
-            .select(key, place, F.col("word.own").alias(value)))
+            .select(key, place, F.translate("word.own", _NAME, "").alias(value)))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
@@ -72,7 +90,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAS
     """
     literal = F.size(F.filter(F.split("window", " "), lambda word: ~word.startswith("<"))) >= LITERAL_WORDS
     wanted = write_and_read(_windows(benchmark, "item_id", "item_place").where(literal)
-                            .select("item_id", "item_place", F.xxhash64("window").alias("window")).distinct(), "benchmark")
+                            .select("item_id", "item_place", F.xxhash64("window").alias("window"), "plain").distinct(), "benchmark")
     met = (_windows(docs, "doc_id", "place").select("doc_id", "place", F.xxhash64("window").alias("window"))
            .join(wanted, "window")
            .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
@@ -91,13 +109,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAS
         F.bool_or(F.col("low") != F.col("high")).alias("torn"),
         F.bool_or(F.col("low") != F.col("item_value")).alias("new_values"))
 
-    sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
+    # Windows of many names are found by the same names only; they do not lower the share found with new ones.
+    starts = wanted.groupBy("item_id", "item_place").agg(F.bool_or(~F.col("plain")).alias("general"))
+    sizes = starts.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if("general").alias("general_windows"))
     return (met.join(slots, ["doc_id", "item_id", "shift"], "left").where(~F.coalesce("torn", F.lit(False)))
             .select("doc_id", "item_id", "new_values", F.explode("places").alias("item_place"))
-            .groupBy("doc_id", "item_id")
+            .join(starts, ["item_id", "item_place"]).groupBy("doc_id", "item_id")
             .agg(F.count_distinct("item_place").alias("hits"),
+                 F.count_distinct(F.when(F.col("general"), F.col("item_place"))).alias("general_hits"),
                  F.coalesce(F.bool_or("new_values"), F.lit(False)).alias("new_values"))
-            .join(sizes, "item_id").withColumn("coverage", F.col("hits") / F.col("windows"))
+            .join(sizes, "item_id")
+            .withColumn("coverage", F.greatest(F.col("hits") / F.col("windows"),
+                                               F.try_divide("general_hits", "general_windows")))
             .where(F.col("coverage") >= least).select("doc_id", "item_id", "coverage", "new_values"))
 
 

@@ -85,3 +85,11 @@ def test_benchmark_questions_with_new_values(spark):
     assert set(found) == {0, 1}
     assert without_benchmark(docs, bench).count() == docs.count() - 2
     assert benchmark_matches(docs.limit(0), bench).count() == benchmark_matches(docs, bench.limit(0)).count() == 0
+
+
+def test_benchmark_questions_in_other_case(spark):
+    item = ("On Monday Anna met Boris near Lima and asked whether Carla or Dmitri could bring the old red boat "
+            "back across the wide river before Erik closes the gate again")
+    found = benchmark_matches(table(spark, [item, item.lower(), item.upper(), item.title()]),
+                              spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(row.doc_id, row.coverage, row.new_values) for row in found} == {(k, 1.0, False) for k in range(4)}
