@@ -7,7 +7,8 @@ Names show only by their capitals, so windows are also looked up with the names
 as plain words, which finds copies in other case.
 Where windows meet, the placeholders are compared: a question that was given new
 values uses one new value wherever the original repeats one. Copies whose
-slots contradict each other only resemble the question and do not count.
+numbers contradict each other only resemble the question and do not count. Where
+names or units do, only the windows that hold a changed one are left out.
 
 All steps are DataFrame expressions.
 """
@@ -104,20 +105,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAS
              .where(F.exists("places", lambda start: F.col("item_place").between(start, start + WINDOW_WORDS - 1)))
              .join(_slots(benchmark, "item_id", "item_place", "item_value"), ["item_id", "item_place"])
              .groupBy("doc_id", "item_id", "shift", "item_value")
-             .agg(F.min("value").alias("low"), F.max("value").alias("high")))
+             .agg((F.min("value") != F.max("value")).alias("torn"), F.collect_set("item_place").alias("at"),
+                  F.collect_set(F.when(F.col("value") != F.col("item_value"), F.col("item_place"))).alias("changed")))
     slots = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.bool_or(F.col("low") != F.col("high")).alias("torn"),
-        F.bool_or(F.col("low") != F.col("item_value")).alias("new_values"))
+        F.bool_or(F.col("torn") & F.col("item_value").rlike(r"^\p{N}+$")).alias("other_numbers"),
+        F.flatten(F.collect_list(F.when(F.col("torn"), F.col("at")))).alias("torn"),
+        F.flatten(F.collect_list("changed")).alias("changed"))
+
+    def holds(start: Column, slots: str) -> Column:
+        return F.coalesce(F.exists(slots, lambda at: at.between(start, start + WINDOW_WORDS - 1)), F.lit(False))
+
+    met = (met.join(slots, ["doc_id", "item_id", "shift"], "left")
+           .withColumn("places", F.filter("places", lambda start: ~(holds(start, "torn") & holds(start, "changed"))))
+           .withColumn("new_values", F.coalesce(F.size("changed") > 0, F.lit(False))))
 
     # Windows of many names are found by the same names only; they do not lower the share found with new ones.
     starts = wanted.groupBy("item_id", "item_place").agg(F.bool_or(~F.col("plain")).alias("general"))
     sizes = starts.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if("general").alias("general_windows"))
-    return (met.join(slots, ["doc_id", "item_id", "shift"], "left").where(~F.coalesce("torn", F.lit(False)))
+    return (met.where(~F.coalesce("other_numbers", F.lit(False)))
             .select("doc_id", "item_id", "new_values", F.explode("places").alias("item_place"))
             .join(starts, ["item_id", "item_place"]).groupBy("doc_id", "item_id")
             .agg(F.count_distinct("item_place").alias("hits"),
                  F.count_distinct(F.when(F.col("general"), F.col("item_place"))).alias("general_hits"),
-                 F.coalesce(F.bool_or("new_values"), F.lit(False)).alias("new_values"))
+                 F.bool_or("new_values").alias("new_values"))
             .join(sizes, "item_id")
             .withColumn("coverage", F.greatest(F.col("hits") / F.col("windows"),
                                                F.try_divide("general_hits", "general_windows")))

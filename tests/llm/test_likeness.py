@@ -93,3 +93,11 @@ def test_benchmark_questions_in_other_case(spark):
     found = benchmark_matches(table(spark, [item, item.lower(), item.upper(), item.title()]),
                               spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert {(row.doc_id, row.coverage, row.new_values) for row in found} == {(k, 1.0, False) for k in range(4)}
+
+
+def test_one_changed_name_leaves_the_other_windows(spark):
+    item = ("The shop sold half as many clips in April as it did in the cold weeks before, so how many clips "
+            "did the owner and both helpers sell altogether until late April this year")
+    copy = item.replace("late April", "late June")
+    found = benchmark_matches(table(spark, [copy]), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(row.doc_id, row.new_values) for row in found] == [(0, True)] and 0.7 < found[0].coverage < 1
