@@ -23,6 +23,7 @@ from callscope.runtime import write_and_read
 WINDOW_WORDS = 8
 LITERAL_WORDS = 4
 LEAST_COVERAGE = 0.3
+RUN_WINDOWS = 25
 
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yards", "mile", "miles", "mg", "g", "kg", "tons",
          "ounces", "pounds", "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks",
@@ -83,7 +84,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAS
 
     ``docs`` needs (doc_id, text), ``benchmark`` (item_id, text); other columns
     are ignored. Returns doc_id, item_id, coverage (share of the item's windows
-    found, ``least`` or more) and new_values (true if a number, name or unit
+    found: ``least`` or more, or any share with ``RUN_WINDOWS`` windows in a row)
+    and new_values (true if a number, name or unit
     differs from the item's). Items with fewer than ``WINDOW_WORDS`` words are
     too short to be told from chance and are never found, nor are windows with
     fewer than ``LITERAL_WORDS`` words outside placeholders. Null and empty
@@ -117,21 +119,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAS
 
     met = (met.join(slots, ["doc_id", "item_id", "shift"], "left")
            .withColumn("places", F.filter("places", lambda start: ~(holds(start, "torn") & holds(start, "changed"))))
-           .withColumn("new_values", F.coalesce(F.size("changed") > 0, F.lit(False))))
+           .withColumn("new_values", F.coalesce(F.size("changed") > 0, F.lit(False)))
+           .withColumn("other_numbers", F.coalesce("other_numbers", F.lit(False)))
+           # With other numbers, only a long passage in the item's own words and values counts.
+           .withColumn("places", F.array_sort(F.filter("places", lambda start: ~(F.col("other_numbers") & holds(start, "changed")))))
+           .withColumn("long_run", F.exists(
+               F.transform("places", lambda start, k: F.get("places", k + RUN_WINDOWS - 1) == start + RUN_WINDOWS - 1),
+               lambda in_a_row: F.coalesce(in_a_row, F.lit(False)))))
 
     # Windows of many names are found by the same names only; they do not lower the share found with new ones.
     starts = wanted.groupBy("item_id", "item_place").agg(F.bool_or(~F.col("plain")).alias("general"))
     sizes = starts.groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if("general").alias("general_windows"))
-    return (met.where(~F.coalesce("other_numbers", F.lit(False)))
-            .select("doc_id", "item_id", "new_values", F.explode("places").alias("item_place"))
+    return (met.where(~F.col("other_numbers") | F.col("long_run"))
+            .select("doc_id", "item_id", "new_values", "long_run", F.explode("places").alias("item_place"))
             .join(starts, ["item_id", "item_place"]).groupBy("doc_id", "item_id")
             .agg(F.count_distinct("item_place").alias("hits"),
                  F.count_distinct(F.when(F.col("general"), F.col("item_place"))).alias("general_hits"),
-                 F.bool_or("new_values").alias("new_values"))
+                 F.bool_or("new_values").alias("new_values"), F.bool_or("long_run").alias("long_run"))
             .join(sizes, "item_id")
             .withColumn("coverage", F.greatest(F.col("hits") / F.col("windows"),
                                                F.try_divide("general_hits", "general_windows")))
-            .where(F.col("coverage") >= least).select("doc_id", "item_id", "coverage", "new_values"))
+            .where((F.col("coverage") >= least) | F.col("long_run")).select("doc_id", "item_id", "coverage", "new_values"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:

@@ -101,3 +101,10 @@ def test_one_changed_name_leaves_the_other_windows(spark):
     copy = item.replace("late April", "late June")
     found = benchmark_matches(table(spark, [copy]), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert [(row.doc_id, row.new_values) for row in found] == [(0, True)] and 0.7 < found[0].coverage < 1
+
+
+def test_long_passage_of_a_long_benchmark_item(spark):
+    item = words(7, 250)
+    docs = table(spark, [" ".join(words(8, 40) + item[100:150] + words(9, 40)), " ".join(words(8, 40) + item[100:115])])
+    found = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(row.doc_id, row.coverage) for row in found] == [(0, pytest.approx(43 / 243))]
