@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.llm import (decontaminate, language_id, ngram_join, quality, source_mix, token_blocks, token_counts,
-                           toxicity, url_trust)
+from callscope.llm import (collocations, decontaminate, language_id, ngram_join, quality, source_mix, token_blocks,
+                           token_counts, toxicity, url_trust, vector_links)
 from callscope.runtime import new_work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -109,3 +109,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = _read(spark, sf_dir, "documents"), _fold(3) == 1
     network = language_id.fit_language_network(docs, docs.select("doc_id", "lang").where(~held_out))
     return language_id.languages_of(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every vector; the smallest vec_id of each group is kept."""
+    found = vector_links.vector_links(_read(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_read(spark, sf_dir, "documents"))
