@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from callscope.llm.arrow_text import mix
 from callscope.runtime import write_and_read
 
-CHUNK_BYTES = 1 << 22
-PART_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 21
+PART_BYTES = 1 << 22
+ROWS_AT_ONCE = 1 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BREAK = np.zeros(256, bool)
@@ -140,36 +141,47 @@ def _frequent_hashes(chunks: DataFrame, parts: int, longest: int, least: int) ->
 
 
 def _exact_counts(chunks: DataFrame, parts: int, longest: int) -> DataFrame:
-    """(lang, phrase, size, n) of each chunk (lang, body, found), for its frequent hashes."""
+    """(lang, phrase, n) from chunks (lang, body, found), for the phrases with frequent hashes."""
+    def count_chunk(lang: str, body: bytes, found: list[bytes]) -> pa.Table:
+        frequent = np.sort(np.frombuffer(b"".join(found), "<u8"))
+        ids, vocabulary, phrases = _hashes(body, lang, longest)
+        texts, counts = [pa.array([""], pa.large_string())], [np.array([len(ids)])]
+        for size, (places, hashes) in enumerate(phrases, 1):
+            hashes = _dealt(hashes, parts)
+            places = places[np.append(frequent, 0)[np.searchsorted(frequent, hashes)] == hashes]
+            # Equal words have equal numbers, so numbering pairs, then triples, keeps phrases apart.
+            number = ids[places]
+            for k in range(1, size):
+                number = np.unique(number * len(vocabulary) + ids[places + k], return_inverse=True)[1]
+            _, first, own = np.unique(number, return_index=True, return_counts=True)
+            words = [vocabulary.take(pa.array(ids[places[first] + k])) for k in range(size)]
+            texts.append(pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())))
+            counts.append(own)
+        texts, counts = pa.concat_arrays(texts), pa.array(np.concatenate(counts), pa.int64())
+        return pa.table({"lang": pa.repeat(pa.scalar(lang), len(counts)), "phrase": texts, "n": counts})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            table = pa.concat_tables(waiting).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+            return table.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])).to_batches(10_000)
+
         for batch in batches:
-            for lang, body, found in zip(*batch.columns, strict=True):
-                frequent = np.sort(np.frombuffer(b"".join(found.as_py()), "<u8"))
-                ids, vocabulary, phrases = _hashes(body.as_py(), lang.as_py(), longest)
-                texts, sizes, counts = [pa.array([""], pa.large_string())], [0], [np.array([len(ids)])]
-                for size, (places, hashes) in enumerate(phrases, 1):
-                    hashes = _dealt(hashes, parts)
-                    at = np.searchsorted(frequent, hashes)
-                    places = places[np.append(frequent, 0)[at] == hashes]
-                    # Equal words have equal numbers, so numbering pairs, then triples, keeps phrases apart.
-                    number = ids[places]
-                    for k in range(1, size):
-                        number = np.unique(number * len(vocabulary) + ids[places + k], return_inverse=True)[1]
-                    _, first, own = np.unique(number, return_index=True, return_counts=True)
-                    words = [vocabulary.take(pa.array(ids[places[first] + k])) for k in range(size)]
-                    texts.append(pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())))
-                    sizes += [size] * len(own)
-                    counts.append(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang.as_py()] * len(sizes), pa.string()), pa.concat_arrays(texts).cast(pa.string()),
-                     pa.array(sizes, pa.int32()), pa.array(np.concatenate(counts), pa.int64())],
-                    ["lang", "phrase", "size", "n"])
+            for chunk in zip(*batch.columns, strict=True):
+                waiting.append(count_chunk(*(one.as_py() for one in chunk)))
+                rows += len(waiting[-1])
+                if rows >= ROWS_AT_ONCE:
+                    yield from summed()
+                    waiting, rows = [], 0
+        if waiting:
+            yield from summed()
 
-    return chunks.select("lang", "body", "found").mapInArrow(count, "lang string, phrase string, size int, n long")
+    return chunks.select("lang", "body", "found").mapInArrow(count, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
-    """(lang, phrase, size, n): the phrases of up to ``longest`` words found ``least`` times or more.
+    """(lang, phrase, n, size): the phrases of up to ``longest`` words found ``least`` times or more.
 
     A row with the empty phrase and size 0 holds the number of all words of
     the language. Counts are exact.
@@ -179,7 +191,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     frequent = write_and_read(_frequent_hashes(chunks, parts, longest, least), "frequent-phrases")
     found = F.coalesce("found", F.array().cast("array<binary>"))
     return (_exact_counts(chunks.join(frequent, "chunk", "left").withColumn("found", found), parts, longest)
-            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
             .where((F.col("n") >= least) | (F.col("size") == 0)))
 
 
