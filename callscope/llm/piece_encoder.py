@@ -9,7 +9,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
 
 _LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -40,7 +40,8 @@ class PieceEncoder:
 
     Byte-level tokenizers always end a piece before a lone space that follows
     a visible character. Texts are split there, and the library encodes each
-    distinct word once; the memory of words is emptied when it is full. Texts
+    distinct word once. When the memory of words is full, those not met again
+    until it is full the next time are forgotten. Texts
     with special strings or with runs of white space, and all texts of other
     kinds of tokenizers, go to the library in larger parts or whole.
     """
@@ -94,7 +95,7 @@ class PieceEncoder:
             return self.whole(text)
         if len(self.memo) + len(self.starts) > MEMO_WORDS:
             for memo in (self.memo, self.starts, self.marks):
-                memo.clear()
+                memo.age()
         first, *words = text.split(" ")
         try:
             return self.starts[first] + b"".join(map(self.memo.__getitem__, words))
@@ -106,12 +107,17 @@ class PieceEncoder:
 class _Memo(dict):
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.before = make, {}
 
     def __missing__(self, word: str) -> bytes | None:
-        made = self[word] = self.make(word)
+        made = self[word] = self.before[word] if word in self.before else self.make(word)
         return made
 
+    def age(self) -> None:
+        """Start anew, but remember what was known until the next time."""
+        self.before = dict(self)
+        self.clear()
+
 
 def encoder(path: str) -> PieceEncoder:
     """The encoder of a tokenizer file; a worker process loads each file once."""

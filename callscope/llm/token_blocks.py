@@ -34,22 +34,32 @@ from callscope.runtime import join_path, new_work_dir
 BLOCK_IDS = 1 << 16
 BLOCKS_AT_ONCE = 32
 
-_PLAIN = "shard int, block long, doc_ids array<long>, lengths array<long>, ids binary"
-_CODED = "shard int, block long, doc_ids array<long>, lengths array<long>, payload binary, checksum long"
+_PLAIN = "shard int, block long, place long, doc_ids array<long>, lengths array<long>, ids binary, counts binary"
+_CODED = "shard int, block long, start long, doc_ids array<long>, lengths array<long>, payload binary, checksum long"
 
 
 def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Blocks of about ``BLOCK_IDS`` uncoded ids in ascending doc_id order; documents stay whole."""
+    """Blocks of about ``BLOCK_IDS`` uncoded ids in ascending doc_id order; documents stay whole.
+
+    ``place`` counts the ids of the shard before the block. One more row ends
+    each shard: its place is the size of the shard, and it counts the shard's ids.
+    """
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = encoder(tokenizer_path).encode, TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
-        ids, lengths, parts, size, block = [], [], [], 0, 0
+        ids, lengths, parts, size, block, place, counts = [], [], [], 0, 0, 0, np.zeros(0, np.int64)
 
-        def row() -> pa.RecordBatch:
+        def row(body: bytes | None, counted: bytes | None) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([block], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([lengths], pa.list_(pa.int64())), pa.array([b"".join(parts)], pa.binary())],
-                ["shard", "block", "doc_ids", "lengths", "ids"])
+                [pa.array([shard], pa.int32()), pa.array([block], pa.int64()), pa.array([place], pa.int64()),
+                 pa.array([ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
+                 pa.array([body], pa.binary()), pa.array([counted], pa.binary())],
+                ["shard", "block", "place", "doc_ids", "lengths", "ids", "counts"])
+
+        def counted(body: bytes) -> np.ndarray:
+            found = np.bincount(np.frombuffer(body, "<u4"), minlength=len(counts))
+            found[:len(counts)] += counts
+            return found
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
@@ -59,28 +69,31 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
                 parts.append(part)
                 size += lengths[-1]
                 if size >= BLOCK_IDS:
-                    yield row()
-                    ids, lengths, parts, size, block = [], [], [], 0, block + 1
+                    body = b"".join(parts)
+                    yield row(body, None)
+                    counts, place, block = counted(body), place + size, block + 1
+                    ids, lengths, parts, size = [], [], [], 0
         if ids:
-            yield row()
+            body = b"".join(parts)
+            yield row(body, None)
+            counts, place, block = counted(body), place + size, block + 1
+        ids, lengths = [], []
+        yield row(None, counts.astype("<i8").tobytes())
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(build, _PLAIN)
 
 
-def _id_counts(plain: DataFrame) -> DataFrame:
-    """(id, n) over all documents; each task counts its own ids first."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+def _id_counts(shards: DataFrame) -> DataFrame:
+    """(id, n) over all documents from the last rows of the shards."""
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["id", "n"])
+            for counts in batch.column(0):
+                counts = np.frombuffer(counts.as_py(), "<i8")
+                seen = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], ["id", "n"])
 
-    return plain.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return shards.select("counts").mapInArrow(unpack, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _frequency_table(counts: DataFrame) -> FrequencyTable:
@@ -109,25 +122,22 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     staged = new_work_dir(spark, "token-ids")
     _plain_blocks(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(staged)
     plain = spark.read.schema(_PLAIN).parquet(staged)
-    _id_counts(plain).coalesce(1).write.parquet(join_path(path, "frequencies"))
+    shards = plain.where("counts is not null")
+    _id_counts(shards).coalesce(1).write.parquet(join_path(path, "frequencies"))
     table = _frequency_table(spark.read.schema("id long, n long").parquet(join_path(path, "frequencies")))
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _grouped(batches):
-            coded = encode_blocks([np.frombuffer(ids.as_py(), "<u4") for ids in batch.column(4)], table)
+            coded = encode_blocks([np.frombuffer(ids.as_py(), "<u4") for ids in batch.column(5)], table)
             sums = pa.array([zlib.crc32(one) for one in coded], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(coded, pa.binary()), sums],
-                                             ["shard", "block", "doc_ids", "lengths", "payload", "checksum"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(coded, pa.binary()), sums],
+                                             ["shard", "block", "start", "doc_ids", "lengths", "payload", "checksum"])
 
-    # One row for each shard and block without the ids; a shard's running sum starts at the sum of those before it.
-    sizes = plain.select("shard", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
-    before = F.sum("size").over(Window.partitionBy("shard").orderBy("block")) - F.col("size")
-    shards = sizes.groupBy("shard").agg(F.sum("size").alias("size"))
-    shards = shards.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("shard_start"))
-    starts = sizes.withColumn("start", before).join(shards, "shard")
-    (plain.mapInArrow(code, _CODED)
-     .join(starts.select("shard", "block", (F.col("start") + F.col("shard_start")).alias("start")), ["shard", "block"])
-     .write.option("compression", "none").parquet(join_path(path, "blocks")))
+    # One short row for each shard, however many documents it has; the blocks themselves stay where they are.
+    before = (F.sum("place").over(Window.orderBy("shard")) - F.col("place")).alias("before")
+    (plain.where("counts is null").join(F.broadcast(shards.select("shard", before)), "shard")
+     .select("shard", "block", (F.col("before") + F.col("place")).alias("start"), "doc_ids", "lengths", "ids")
+     .mapInArrow(code, _CODED).write.option("compression", "none").parquet(join_path(path, "blocks")))
 
 
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -153,6 +163,6 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(names, pa.int64()), pa.array(start + ends - own, pa.int64()), pa.array(own, pa.int64()),
                      pa.array(parts, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    blocks = spark.read.schema(_CODED + ", start long").parquet(join_path(path, "blocks"))
+    blocks = spark.read.schema(_CODED).parquet(join_path(path, "blocks"))
     return (blocks.select("start", "doc_ids", "lengths", "payload", "checksum")
             .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary"))
