@@ -75,15 +75,16 @@ def test_benchmark_questions_with_new_values(spark):
     docs = table(spark, [
         f"Some words before. {item} And after.",
         item.replace("Anna", "Maria").replace("12", "30").replace("5 kg", "7 pounds"),
-        item.replace("buys 12", "buys 30"),  # the two counts now differ, as in another question
+        item.replace("buys 12", "buys 30"),  # the two counts now differ; the rest is a copy
         "If one buys apples, nothing here is like the question about crates and weights at all.",
         *ODD_TEXTS])
     bench = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, "")], "item_id long, text string")
     found = {row.doc_id: (row.item_id, row.coverage, row.new_values) for row in benchmark_matches(docs, bench).collect()}
     assert found[0] == (1, pytest.approx(1, abs=0.1), False)
     assert found[1][0] == 1 and found[1][2]
-    assert set(found) == {0, 1}
-    assert without_benchmark(docs, bench).count() == docs.count() - 2
+    assert found[2][0] == 1 and found[2][2] and found[2][1] < found[1][1]
+    assert set(found) == {0, 1, 2}
+    assert without_benchmark(docs, bench).count() == docs.count() - 3
     assert benchmark_matches(docs.limit(0), bench).count() == benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
@@ -108,3 +109,34 @@ def test_long_passage_of_a_long_benchmark_item(spark):
     docs = table(spark, [" ".join(words(8, 40) + item[100:150] + words(9, 40)), " ".join(words(8, 40) + item[100:115])])
     found = benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert [(row.doc_id, row.coverage) for row in found] == [(0, pytest.approx(43 / 243))]
+
+
+def test_short_and_bare_benchmark_items(spark):
+    items = ["What is the capital of France?", "12 + 35 = 47 and 18 + 22 = 40", "7 + 1 = 8, " * 9, "Too short", "one", None, "?"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = table(spark, [
+        "Before it. what is THE capital of France, and after it", "So 12 + 35 = 47 and 18 + 22 = 40.", "So 12 + 35 = 47 and 18 + 23 = 40.",
+        "See " + items[2] + "and more", "7 + 1 = 8, " * 5, "this is too short a text with one word", "TOO short!", *ODD_TEXTS])
+    found = benchmark_matches(docs, bench).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 0), (1, 1), (3, 2), (6, 3)]
+
+
+def test_planted_questions_equal_brute_force(spark):
+    """Made-up questions, planted whole or in halves: found where eight words in a row cover enough of one."""
+    draw = random.Random(11)
+    items = [words(500 + k, draw.randint(12, 60)) for k in range(20)]
+    texts = []
+    for k in range(200):
+        text, item = words(2000 + k, 60), draw.choice(items)
+        part = item[:draw.choice([0, 5, 9, len(item) // 2, len(item)])]
+        texts.append(text[:20] + part + text[20:])
+    want = set()
+    for doc, text in enumerate(texts):
+        runs = {tuple(text[k:k + 8]) for k in range(len(text) - 7)}
+        for item, own in enumerate(items):
+            hits = [tuple(own[k:k + 8]) in runs for k in range(len(own) - 7)]
+            if sum(hits) >= 0.3 * len(hits):
+                want.add((doc, item))
+    bench = spark.createDataFrame([(k, " ".join(own)) for k, own in enumerate(items)], "item_id long, text string")
+    found = benchmark_matches(table(spark, [" ".join(text) for text in texts]), bench).collect()
+    assert len(want) > 60 and {(row.doc_id, row.item_id) for row in found} == want
