@@ -36,7 +36,8 @@ from callscope.runtime import write_and_read
 
 CHUNK_BYTES = 1 << 21
 PART_BYTES = 1 << 22
-ROWS_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 1 << 19
+CHUNKS_IN_A_TASK = 4
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _BREAK = np.zeros(256, bool)
@@ -190,7 +191,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     parts = 1 + (chunks.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PART_BYTES
     frequent = write_and_read(_frequent_hashes(chunks, parts, longest, least), "frequent-phrases")
     found = F.coalesce("found", F.array().cast("array<binary>"))
-    return (_exact_counts(chunks.join(frequent, "chunk", "left").withColumn("found", found), parts, longest)
+    # A task passes its rows to Python at once, so it gets a few chunks only.
+    dealt = chunks.repartition(1 + parts // CHUNKS_IN_A_TASK, "chunk").join(frequent, "chunk", "left")
+    return (_exact_counts(dealt.withColumn("found", found), parts, longest)
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
             .where((F.col("n") >= least) | (F.col("size") == 0)))
