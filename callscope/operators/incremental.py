@@ -10,6 +10,7 @@ small per-tenant tables, never with a driver-side loop over tenants.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,10 +124,10 @@ def select_incremental_sessions(calls: DataFrame, branches: DataFrame, chosen: D
 
 # ------------------------------------------------------------------- rollup
 
-def delta_as_text(rollup: DataFrame) -> DataFrame:
-    """Hourly rollup rows keyed by the stored text key (tenant, labels)."""
+def delta_as_text(rollup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Hourly rollup rows keyed by the stored text key (tenant, labels) and by ``by``."""
     return rollup.select(
-        F.col("tenant").alias("company_name"), "state", "use_case", "language", "region",
+        *by, F.col("tenant").alias("company_name"), "state", "use_case", "language", "region",
         T.date_label(F.col("event_date")).alias("date_text"),
         T.hour_label(F.col("event_hour")).alias("hour_text"),
         *[F.col(c) for c in COUNTERS],
@@ -141,14 +142,11 @@ def stored_as_counters(typed: DataFrame) -> DataFrame:
     )
 
 
-def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Sum stored and delta rows per seven-part text key (duplicates summed)."""
-    cols = [*ROLLUP_TEXT_KEYS, *COUNTERS]
+def summed_rollup(rows: DataFrame) -> DataFrame:
+    """One row per seven-part text key, each counter the sum over its rows."""
     # A duration beyond any decimal is no duration and counts as 0.
     exact = F.coalesce(F.col("duration_sec").try_cast("decimal(38,6)"), F.lit(0))
-    both = stored.select(*cols).withColumn("duration_sec", exact).unionByName(
-        delta.select(*cols).withColumn("duration_sec", exact))
-    g = both.groupBy(*ROLLUP_TEXT_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTERS])
+    g = rows.withColumn("duration_sec", exact).groupBy(*ROLLUP_TEXT_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTERS])
     return g.select(
         *ROLLUP_TEXT_KEYS,
         *[(F.col(c).cast("double") if c == "duration_sec" else F.col(c).cast("long")).alias(c)
@@ -156,6 +154,14 @@ def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Sum stored and delta rows per seven-part text key (duplicates summed)."""
+    cols = [*ROLLUP_TEXT_KEYS, *COUNTERS]
+    exact = F.col("duration_sec").cast("double")
+    return summed_rollup(stored.select(*cols).withColumn("duration_sec", exact).unionByName(
+        delta.select(*cols).withColumn("duration_sec", exact)))
+
+
 def kept_stored_rows(stored: DataFrame, branches: DataFrame) -> DataFrame:
     """Stored rows that survive a run.
 

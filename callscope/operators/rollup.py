@@ -13,6 +13,8 @@ expensive regular expressions while raw dimension values repeat heavily:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,10 @@ def raw_hourly_rollup(docs: DataFrame, lenient: bool = False,
     return raw_rollup_of_calls(raw_call_rows(calls))
 
 
-def raw_call_columns(calls: DataFrame) -> DataFrame:
-    """Per-call raw group keys and counters (copies still present)."""
+def raw_call_columns(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per-call raw group keys (those of ``by`` too) and counters (copies still present)."""
     return calls.select(
-        "session_id", "tenant", "event_date", "event_hour",
+        *by, "session_id", "tenant", "event_date", "event_hour",
         F.coalesce("state", F.lit("")).alias("raw_state"),
         F.coalesce("region", F.lit("")).alias("raw_region"),
         F.coalesce(F.lower("language_detected"), F.lit("unknown")).alias("raw_language"),
@@ -60,7 +62,7 @@ def raw_call_columns(calls: DataFrame) -> DataFrame:
     )
 
 
-def raw_call_rows(calls: DataFrame) -> DataFrame:
+def raw_call_rows(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct call with its raw group keys and per-call counters.
 
     Copies of a document are identical, so ``distinct`` over the call id and
@@ -69,12 +71,12 @@ def raw_call_rows(calls: DataFrame) -> DataFrame:
     or campaign holds a large share of all calls; the raw aggregation that
     follows combines map-side before its own (much smaller) shuffle.
     """
-    return raw_call_columns(calls).distinct()
+    return raw_call_columns(calls, by).distinct()
 
 
-def raw_rollup_of_calls(calls: DataFrame) -> DataFrame:
-    """Group one-row-per-call input on the raw keys with the basic counters."""
-    return calls.groupBy(*RAW_KEYS).agg(
+def raw_rollup_of_calls(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Group one-row-per-call input on the raw keys (and ``by``) with the basic counters."""
+    return calls.groupBy(*by, *RAW_KEYS).agg(
         F.count(F.lit(1)).alias("total"),
         F.sum(F.col("duration_sec").cast("long")).alias("duration_sec"),
         _count_if(F.col("connected")).alias("connected"),
@@ -106,9 +108,9 @@ def hourly_rollup(campaign: DataFrame) -> DataFrame:
     return campaign.groupBy(*ROLLUP_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
-def hourly_rollup_from_raw(raw: DataFrame,
-                           vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Raw groups -> stored hourly rollup in one aggregation on the cleaned key.
+def hourly_rollup_from_raw(raw: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+                           by: Sequence[str] = ()) -> DataFrame:
+    """Raw groups -> stored hourly rollup in one aggregation on the cleaned key (and ``by``).
 
     Every call with a success or failure outcome is also disposed, so
     ``disposed >= success + failure`` holds in every group and ``other`` of
@@ -119,14 +121,14 @@ def hourly_rollup_from_raw(raw: DataFrame,
         raw, vocabulary, state="raw_state", region="raw_region", language="raw_language",
         flag="raw_use_case", name="raw_campaign",
     )
-    sums = cleaned.groupBy(*ROLLUP_KEYS).agg(
+    sums = cleaned.groupBy(*by, *ROLLUP_KEYS).agg(
         *[F.sum(c).alias(c) for c in
           ("total", "connected", "disposed", "duration_sec", "success", "failure")]
     )
     return sums.withColumns({
         "other": F.greatest(F.col("disposed") - F.col("success") - F.col("failure"), F.lit(0)),
         "listen": F.col("success") + F.col("failure"),
-    }).select(*ROLLUP_KEYS, *COUNTERS)
+    }).select(*by, *ROLLUP_KEYS, *COUNTERS)
 
 
 def hourly_rollup_from_sessions(docs: DataFrame, lenient: bool = False,

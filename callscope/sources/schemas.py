@@ -55,6 +55,8 @@ DONE_EXECUTIONS = _s(
 
 RUN_STATE = _s(("tenant", StringType()), ("last_time", TimestampType()))
 
+RUN_HISTORY = _s(("tenant", StringType()), ("run_at", TimestampType()))
+
 CALL_BILLING = _s(
     ("doc_id", StringType()), ("tenant", StringType()),
     ("year", IntegerType()), ("month", IntegerType()), ("day", IntegerType()),
@@ -100,6 +102,7 @@ TABLE_SCHEMAS = {
     "executions": EXECUTIONS,
     "done_executions": DONE_EXECUTIONS,
     "run_state": RUN_STATE,
+    "run_history": RUN_HISTORY,
     "call_billing": CALL_BILLING,
     "sms_billing": SMS_BILLING,
     "ledger_snapshot": LEDGER,
