@@ -108,13 +108,20 @@ def _dealt(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes % np.uint64(parts)) << np.uint64(32) | hashes >> np.uint64(32)
 
 
+def _distinct(phrases: list[tuple[np.ndarray, np.ndarray]], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct dealt hashes of a chunk in ascending order, and how often each occurs."""
+    return np.unique(_dealt(np.concatenate([own for _, own in phrases]), parts), return_counts=True)
+
+
 def _frequent_hashes(chunks: DataFrame, parts: int, longest: int, least: int) -> DataFrame:
-    """(chunk, found): for each chunk the hashes of its phrases that all chunks together hold ``least`` times or more."""
+    """(chunk, found): for each chunk, which of its hashes all chunks together hold ``least`` times or more.
+
+    ``found`` has one bit for each distinct hash of the chunk, by parts. Parts without frequent ones are left out.
+    """
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, lang, body in zip(*batch.columns, strict=True):
-                found = np.concatenate([own for _, own in _hashes(body.as_py(), lang.as_py(), longest)[2]])
-                found, counts = np.unique(_dealt(found, parts), return_counts=True)
+                found, counts = _distinct(_hashes(body.as_py(), lang.as_py(), longest)[2], parts)
                 bounds = np.flatnonzero(np.diff(found >> np.uint64(32), prepend=np.uint64(parts), append=np.uint64(parts)))
                 owners = (found[bounds[:-1]] >> np.uint64(32)).astype(np.int64)
                 found, counts = found.astype("<u4"), np.minimum(counts, least).astype("<u4")
@@ -125,31 +132,35 @@ def _frequent_hashes(chunks: DataFrame, parts: int, longest: int, least: int) ->
                      pa.array([counts[start:end].tobytes() for start, end in cuts], pa.binary())],
                     ["part", "chunk", "hashes", "counts"])
 
-    def add_up(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+    def add_up(blocks: pa.Table) -> pa.Table:
         own = [np.frombuffer(one.as_py(), "<u4") for one in blocks["hashes"]]
         counts = np.concatenate([np.frombuffer(one.as_py(), "<u4") for one in blocks["counts"]])
         _, place = np.unique(np.concatenate(own), return_inverse=True)
         often = (np.bincount(place, counts) >= least)[place]
-        high, start, kept = np.uint64(key[0].as_py() << 32), 0, []
-        for one in own:
-            kept.append((high | one[often[start:start + len(one)]]).astype("<u8").tobytes())
-            start += len(one)
-        return pa.table({"chunk": blocks["chunk"], "found": pa.array(kept, pa.binary())})
+        bounds = np.cumsum([0, *map(len, own)]).tolist()
+        bits = [np.packbits(often[start:end]).tobytes() for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
+        kept = pa.table({"part": blocks["part"], "chunk": blocks["chunk"], "often": pa.array(bits, pa.binary())})
+        return kept.filter(pa.array([any(one) for one in bits], pa.bool_()))
 
     dealt = chunks.select("chunk", "lang", "body").mapInArrow(deal, "part long, chunk long, hashes binary, counts binary")
-    return (dealt.groupBy("part").applyInArrow(add_up, "chunk long, found binary")
-            .where(F.octet_length("found") > 0).groupBy("chunk").agg(F.collect_list("found").alias("found")))
+    return (dealt.groupBy("part").applyInArrow(add_up, "part long, chunk long, often binary")
+            .groupBy("chunk").agg(F.collect_list(F.struct("part", "often")).alias("found")))
 
 
 def _exact_counts(chunks: DataFrame, parts: int, longest: int) -> DataFrame:
     """(lang, phrase, n) from chunks (lang, body, found), for the phrases with frequent hashes."""
-    def count_chunk(lang: str, body: bytes, found: list[bytes]) -> pa.Table:
-        frequent = np.sort(np.frombuffer(b"".join(found), "<u8"))
+    def count_chunk(lang: str, body: bytes, found: list[dict] | None) -> pa.Table:
         ids, vocabulary, phrases = _hashes(body, lang, longest)
+        known, often = _distinct(phrases, parts)[0], []
+        for own in sorted(found or [], key=lambda own: own["part"]):
+            start, end = np.searchsorted(known, np.array([own["part"], own["part"] + 1], np.uint64) << np.uint64(32))
+            bits = np.unpackbits(np.frombuffer(own["often"], np.uint8), count=end - start)
+            often.append(known[start:end][bits.astype(bool)])
+        frequent = np.concatenate([np.zeros(0, np.uint64), *often])
         texts, counts = [pa.array([""], pa.large_string())], [np.array([len(ids)])]
         for size, (places, hashes) in enumerate(phrases, 1):
             hashes = _dealt(hashes, parts)
-            places = places[np.append(frequent, 0)[np.searchsorted(frequent, hashes)] == hashes]
+            places = places[np.append(frequent, np.uint64(0))[np.searchsorted(frequent, hashes)] == hashes]
             # Equal words have equal numbers, so numbering pairs, then triples, keeps phrases apart.
             number = ids[places]
             for k in range(1, size):
@@ -190,10 +201,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     chunks = write_and_read(_chunks(docs), "text-chunks")
     parts = 1 + (chunks.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PART_BYTES
     frequent = write_and_read(_frequent_hashes(chunks, parts, longest, least), "frequent-phrases")
-    found = F.coalesce("found", F.array().cast("array<binary>"))
     # A task passes its rows to Python at once, so it gets a few chunks only.
     dealt = chunks.repartition(1 + parts // CHUNKS_IN_A_TASK, "chunk").join(frequent, "chunk", "left")
-    return (_exact_counts(dealt.withColumn("found", found), parts, longest)
+    return (_exact_counts(dealt, parts, longest)
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
             .where((F.col("n") >= least) | (F.col("size") == 0)))
