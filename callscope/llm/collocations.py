@@ -48,14 +48,21 @@ _ROLL = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """(chunk, lang, body): texts of one language, joined to about ``CHUNK_BYTES``; documents stay whole."""
+    """(chunk, lang, size, body): texts of one language, joined to about ``CHUNK_BYTES``; documents stay whole.
+
+    ``body`` is compressed, ``size`` is its full size. So Spark moves a third of
+    the bytes, and a batch of chunks takes little memory.
+    """
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size, texts = TaskContext.get().partitionId() << 32, 0, {}
 
         def rows() -> pa.RecordBatch:
+            bodies = [b"\n".join(own) for own in texts.values()]
             return pa.RecordBatch.from_arrays(
                 [pa.array(range(chunk, chunk + len(texts)), pa.int64()), pa.array(list(texts), pa.string()),
-                 pa.array([b"\n".join(own) for own in texts.values()], pa.binary())], ["chunk", "lang", "body"])
+                 pa.array(map(len, bodies), pa.int64()),
+                 pa.array([pa.compress(body, "zstd", asbytes=True) for body in bodies], pa.binary())],
+                ["chunk", "lang", "size", "body"])
 
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
@@ -69,7 +76,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
             yield rows()
 
     return (docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-            .mapInArrow(build, "chunk long, lang string, body binary"))
+            .mapInArrow(build, "chunk long, lang string, size long, body binary"))
+
+
+def _body(chunk: dict) -> bytes:
+    return pa.decompress(chunk["body"], chunk["size"], "zstd", asbytes=True)
 
 
 def _words(body: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -120,14 +131,14 @@ def _frequent_hashes(chunks: DataFrame, parts: int, longest: int, least: int) ->
     """
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, lang, body in zip(*batch.columns, strict=True):
-                found, counts = _distinct(_hashes(body.as_py(), lang.as_py(), longest)[2], parts)
+            for chunk in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
+                found, counts = _distinct(_hashes(_body(chunk), chunk["lang"], longest)[2], parts)
                 bounds = np.flatnonzero(np.diff(found >> np.uint64(32), prepend=np.uint64(parts), append=np.uint64(parts)))
                 owners = (found[bounds[:-1]] >> np.uint64(32)).astype(np.int64)
                 found, counts = found.astype("<u4"), np.minimum(counts, least).astype("<u4")
                 cuts = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owners), pa.array([chunk.as_py()] * len(cuts), pa.int64()),
+                    [pa.array(owners), pa.array([chunk["chunk"]] * len(cuts), pa.int64()),
                      pa.array([found[start:end].tobytes() for start, end in cuts], pa.binary()),
                      pa.array([counts[start:end].tobytes() for start, end in cuts], pa.binary())],
                     ["part", "chunk", "hashes", "counts"])
@@ -142,17 +153,17 @@ def _frequent_hashes(chunks: DataFrame, parts: int, longest: int, least: int) ->
         kept = pa.table({"part": blocks["part"], "chunk": blocks["chunk"], "often": pa.array(bits, pa.binary())})
         return kept.filter(pa.array([any(one) for one in bits], pa.bool_()))
 
-    dealt = chunks.select("chunk", "lang", "body").mapInArrow(deal, "part long, chunk long, hashes binary, counts binary")
+    dealt = chunks.mapInArrow(deal, "part long, chunk long, hashes binary, counts binary")
     return (dealt.groupBy("part").applyInArrow(add_up, "part long, chunk long, often binary")
             .groupBy("chunk").agg(F.collect_list(F.struct("part", "often")).alias("found")))
 
 
 def _exact_counts(chunks: DataFrame, parts: int, longest: int) -> DataFrame:
-    """(lang, phrase, n) from chunks (lang, body, found), for the phrases with frequent hashes."""
-    def count_chunk(lang: str, body: bytes, found: list[dict] | None) -> pa.Table:
-        ids, vocabulary, phrases = _hashes(body, lang, longest)
+    """(lang, phrase, n) from chunks with their ``found``, for the phrases with frequent hashes."""
+    def count_chunk(chunk: dict) -> pa.Table:
+        ids, vocabulary, phrases = _hashes(_body(chunk), chunk["lang"], longest)
         known, often = _distinct(phrases, parts)[0], []
-        for own in sorted(found or [], key=lambda own: own["part"]):
+        for own in sorted(chunk["found"] or [], key=lambda own: own["part"]):
             start, end = np.searchsorted(known, np.array([own["part"], own["part"] + 1], np.uint64) << np.uint64(32))
             bits = np.unpackbits(np.frombuffer(own["often"], np.uint8), count=end - start)
             often.append(known[start:end][bits.astype(bool)])
@@ -170,7 +181,7 @@ def _exact_counts(chunks: DataFrame, parts: int, longest: int) -> DataFrame:
             texts.append(pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())))
             counts.append(own)
         texts, counts = pa.concat_arrays(texts), pa.array(np.concatenate(counts), pa.int64())
-        return pa.table({"lang": pa.repeat(pa.scalar(lang), len(counts)), "phrase": texts, "n": counts})
+        return pa.table({"lang": pa.repeat(pa.scalar(chunk["lang"]), len(counts)), "phrase": texts, "n": counts})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
@@ -180,8 +191,8 @@ def _exact_counts(chunks: DataFrame, parts: int, longest: int) -> DataFrame:
             return table.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])).to_batches(10_000)
 
         for batch in batches:
-            for chunk in zip(*batch.columns, strict=True):
-                waiting.append(count_chunk(*(one.as_py() for one in chunk)))
+            for k in range(len(batch)):
+                waiting.append(count_chunk(batch.slice(k, 1).to_pylist()[0]))
                 rows += len(waiting[-1])
                 if rows >= ROWS_AT_ONCE:
                     yield from summed()
@@ -189,7 +200,7 @@ def _exact_counts(chunks: DataFrame, parts: int, longest: int) -> DataFrame:
         if waiting:
             yield from summed()
 
-    return chunks.select("lang", "body", "found").mapInArrow(count, "lang string, phrase string, n long")
+    return chunks.mapInArrow(count, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -199,9 +210,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     the language. Counts are exact.
     """
     chunks = write_and_read(_chunks(docs), "text-chunks")
-    parts = 1 + (chunks.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PART_BYTES
+    parts = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
     frequent = write_and_read(_frequent_hashes(chunks, parts, longest, least), "frequent-phrases")
-    # A task passes its rows to Python at once, so it gets a few chunks only.
     dealt = chunks.repartition(1 + parts // CHUNKS_IN_A_TASK, "chunk").join(frequent, "chunk", "left")
     return (_exact_counts(dealt, parts, longest)
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
