@@ -14,38 +14,51 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from callscope.runtime import join_path
 from callscope.sources.store import VersionedTable, list_children, path_exists
 
 
 class BatchDeltas:
-    """Additive per-batch deltas keyed by ``keys`` with summable ``measures``."""
+    """Additive per-batch deltas keyed by ``keys`` with summable ``measures``.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str]):
+    Several tables of one stream differ by ``name``. With ``partition_by``, a
+    key, readers that filter on it skip the other folders. ``schema`` lets a
+    table be read before it has rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str],
+                 name: str = "", partition_by: str | None = None, schema: StructType | None = None):
         self.spark = spark
         self.root = root
         self.keys = keys
         self.measures = measures
+        self.name = name
+        self.partition_by = [partition_by] if partition_by else []
+        self.schema = schema
 
     @property
     def _deltas_root(self) -> str:
-        return join_path(self.root, "deltas")
+        return join_path(self.root, f"{self.name}deltas")
 
     @property
     def base(self) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.root, "base"))
+        return VersionedTable(self.spark, join_path(self.root, f"{self.name}base"), self.schema, self.partition_by)
 
     def path(self, batch_id: int) -> str:
         return join_path(self._deltas_root, f"batch={batch_id:012d}")
 
     def write(self, delta: DataFrame, batch_id: int) -> None:
-        delta.write.mode("overwrite").parquet(self.path(batch_id))
+        delta.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path(batch_id))
 
     def _deltas(self, after: int | None, upto: int | None) -> DataFrame | None:
         if not path_exists(self.spark, self._deltas_root):
             return None
-        deltas = self.spark.read.parquet(self._deltas_root)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(StructType([*self.schema, StructField("batch", LongType())]))
+        deltas = reader.parquet(self._deltas_root)
         if after is not None:
             deltas = deltas.where(F.col("batch") > after)
         if upto is not None:

@@ -266,17 +266,26 @@ def test_lenient_rollup(spark):
     assert [(r.total, r.connected, r.success, r.event_hour) for r in lenient] == [(1, 1, 1, 10)]
 
 
-def test_stream_rollup_with_rocksdb_state(spark, small):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    from callscope.session import ROCKSDB_PROVIDER
-    spark.conf.set(key, ROCKSDB_PROVIDER)
-    try:
-        root = tempfile.mkdtemp(prefix="stream-rocksdb-")
-        got = rows(rollup_stream.run_hourly_rollup_stream(spark, small, root))
-    finally:
-        spark.conf.unset(key)
+def test_stream_rollup_keeps_no_state_and_replays_a_stopped_batch(spark, small, monkeypatch):
+    src, root = tempfile.mkdtemp(prefix="stopped-src-"), tempfile.mkdtemp(prefix="stopped-root-")
+    split_copy(small, "call_sessions", 3, src)
+    write = rollup_stream.BatchDeltas.write
+
+    def stop(deltas, delta, batch_id):
+        if batch_id == 1 and not deltas.name:
+            raise RuntimeError("stopped after the ids were written")
+        write(deltas, delta, batch_id)
+
+    monkeypatch.setattr(rollup_stream.BatchDeltas, "write", stop)
+    with pytest.raises(Exception, match="stopped after"):
+        rollup_stream.start_hourly_rollup_stream(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    monkeypatch.setattr(rollup_stream.BatchDeltas, "write", write)
+    rollup_stream.compact_hourly_rollup(spark, root)
+    query = rollup_stream.start_hourly_rollup_stream(spark, src, root, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
     batch = rows(RU.hourly_rollup_from_sessions(Tables(spark, small).call_sessions))
-    assert differences(got, batch) == []
+    assert differences(rows(rollup_stream.read_hourly_rollup(spark, root)), batch) == []
 
 
 def test_hourly_job_equals_upsert(spark, small):
