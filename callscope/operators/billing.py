@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions import rounding as R
@@ -217,15 +217,24 @@ def ledger_period_join(ledger_days: DataFrame, ref_date: _dt.date | str) -> Data
 
 def _period_sums(grid: DataFrame, ledger: DataFrame, measures: dict[str, Column],
                  keys: list[str]) -> DataFrame:
-    """Sum ledger measures over each grid row's closed date range (zero-filled)."""
-    l = ledger.select(F.col("tenant").alias("_t"), F.col("date").alias("_d"), *[
-        m.alias(name) for name, m in measures.items()
-    ])
-    cond = (grid["tenant"] == l["_t"]) & l["_d"].between(grid["start"], grid["end"])
-    j = grid.join(l, cond, "left")
-    return j.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures
-    ])
+    """Sum ledger measures over each grid row's closed date range (zero-filled).
+
+    Each tenant's days are summed up once, into running totals. A range is the
+    total at its end less that before its start, so the work grows with the days
+    plus the ranges, not with their product.
+    """
+    before = F.date_sub("start", 1)
+    marks = grid.select("tenant", F.explode(F.array(before, "end")).alias("date")).distinct()
+    days = ledger.select("tenant", "date", *[m.alias(name) for name, m in measures.items()])
+    daily = days.unionByName(marks, allowMissingColumns=True).groupBy("tenant", "date").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
+    # One row for each day, so that even the largest tenant's window stays small.
+    so_far = Window.partitionBy("tenant").orderBy("date")
+    totals = daily.select("tenant", "date", F.struct(*[F.sum(name).over(so_far).alias(name) for name in measures]).alias("total"))
+    at_end = totals.select("tenant", F.col("date").alias("end"), F.col("total").alias("_until"))
+    at_start = totals.select("tenant", F.col("date").alias("_before"), F.col("total").alias("_earlier"))
+    found = grid.withColumn("_before", before).join(at_end, ["tenant", "end"]).join(at_start, ["tenant", "_before"])
+    return found.select(*keys, *[(F.col(f"_until.{name}") - F.col(f"_earlier.{name}")).alias(name) for name in measures])
 
 
 def call_period_totals(call_ledger: DataFrame, grid: DataFrame,
