@@ -141,3 +141,27 @@ def write_clean_sessions(clean: DataFrame, path: str) -> None:
     """
     (clean.hint("rebalance", "tenant", "event_date")
      .write.mode("overwrite").partitionBy("tenant", "event_date").parquet(path))
+
+
+def execution_results(docs: DataFrame, executions: DataFrame, late_hours: int = 72) -> DataFrame:
+    """What became of each batch of calls, one row per (tenant, execution_id).
+
+    Calls without an execution form one row per tenant. Calls written more than
+    ``late_hours`` after their execution was created are late. Executions without
+    calls have zeros. Each call counts once, however often it was delivered.
+    """
+    pair = ["tenant", "execution_id"]
+    own_time = F.coalesce(T.parse_start_time(F.col("start_time")), T.parse_created_at_wall(F.col("created_at")))
+    calls = with_call_fields(flatten_sessions(docs)).select(
+        "session_id", *pair, "created_ts", own_time.alias("called_at"), "duration_sec", "connected", "outcome").distinct()
+    known = executions.select(*pair, "name", "created_at")
+    late = F.col("created_ts") > F.col("created_at") + F.make_dt_interval(F.lit(0), F.lit(late_hours))
+    counts = {"calls": F.count("*"), "connected": F.count_if("connected"), "success": F.count_if(F.col("outcome") == "success"),
+              "failure": F.count_if(F.col("outcome") == "failure"), "duration_sec": F.sum(F.col("duration_sec").cast("long")),
+              "late_calls": F.count_if(late)}
+    found = calls.join(known.select(*pair, "created_at"), pair, "left").groupBy(*pair).agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.min("called_at").alias("first_call"), F.max("called_at").alias("last_call"))
+    return found.join(known, pair, "full").select(
+        *pair, "name", "created_at", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts],
+        "first_call", "last_call")

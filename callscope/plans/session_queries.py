@@ -157,3 +157,9 @@ def select_tenants(spark: SparkSession, base_dir: str, include: list[str] | None
                    exclude: list[str] | None = None) -> DataFrame:
     """Tenants a run covers."""
     return I.select_tenants(Tables(spark, base_dir).call_sessions, include, exclude)
+
+
+def execution_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each batch of calls: how many it placed, how they ended, when they ran and how many came late."""
+    t = Tables(spark, base_dir)
+    return S.execution_results(t.call_sessions, t.executions)
