@@ -9,6 +9,8 @@ cleaners are idempotent: cleaning a cleaned value returns it unchanged.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,19 +54,18 @@ def clean_language(raw: Column, v: Vocabulary = DEFAULT_VOCABULARY) -> Column:
         | s.rlike(NUMERIC_TEXT)
     )
     alias = lookup(v.language_aliases, s)
-    canonical = F.array(*[F.lit(x) for x in v.canonical_languages])
-
-    def first_token(sep: str) -> Column:
-        token = F.lower(utrim(F.substring_index(s, sep, 1)))
-        resolved = F.coalesce(lookup(v.language_aliases, token), token)
-        return F.when(F.array_contains(canonical, resolved), resolved).otherwise(
-            F.lit(UNKNOWN_LANGUAGE)
-        )
-
-    out = F.when(unusable, F.lit(UNKNOWN_LANGUAGE)).when(alias.isNotNull(), alias)
-    for sep in v.language_separators:
-        out = out.when(F.instr(s, sep) > 0, first_token(sep))
-    return out.otherwise(s)
+    # The text before the separator of highest priority, looked up once: one branch for
+    # each separator makes the generated code too long to be compiled.
+    token = F.lower(utrim(F.coalesce(*[
+        F.when(s.contains(sep), F.substring_index(s, sep, 1)) for sep in v.language_separators])))
+    resolved = F.coalesce(lookup(v.language_aliases, token), token)
+    return (
+        F.when(unusable, F.lit(UNKNOWN_LANGUAGE))
+        .when(alias.isNotNull(), alias)
+        .when(resolved.isin(*v.canonical_languages), resolved)
+        .when(reduce(or_, [s.contains(sep) for sep in v.language_separators]), F.lit(UNKNOWN_LANGUAGE))
+        .otherwise(s)
+    )
 
 
 def clean_region(raw: Column, v: Vocabulary = DEFAULT_VOCABULARY) -> Column:

@@ -1,7 +1,9 @@
 """Physical plan properties: no Python evaluation, pruned reads, few shuffles."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from callscope.functions import timeparse as T
 from callscope.plans import billing_queries, dashboard_queries, incremental_queries, session_queries
 
 READ_ONLY = [
@@ -55,3 +57,11 @@ def test_period_totals_join_on_tenant(spark, sf001):
 def test_lookback_filter_pushed_to_scan(spark, sf001):
     text = plan(incremental_queries.new_executions(spark, sf001))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at" in text
+
+
+def test_call_times_are_read_in_one_pass(spark):
+    """Each text is trimmed, unwrapped and matched once, not once for every part of the time."""
+    texts = spark.createDataFrame([("2026-03-31T00:44:42.498Z", "2026-3-31T6:12:54")], "created string, start string")
+    text = plan(texts.select(T.parse_created_at(F.col("created")).alias("written"),
+                             T.parse_start_time(F.col("start"), lenient=True).alias("started")))
+    assert text.count("get_json_object") == 1 and text.count("regexp_extract") == 3
