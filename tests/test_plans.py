@@ -65,3 +65,9 @@ def test_call_times_are_read_in_one_pass(spark):
     text = plan(texts.select(T.parse_created_at(F.col("created")).alias("written"),
                              T.parse_start_time(F.col("start"), lenient=True).alias("started")))
     assert text.count("get_json_object") == 1 and text.count("regexp_extract") == 3
+
+
+def test_scan_keeps_no_whole_file_in_memory(spark, sf001):
+    """Copies are removed only after the shuffle by call."""
+    text = plan(session_queries.scan_sessions(spark, sf001))
+    assert "HashAggregate" not in text.split("Exchange hashpartitioning(session_id")[1]
