@@ -47,10 +47,18 @@ def with_first_run(rows: DataFrame, runs: DataFrame, moment: str) -> DataFrame:
     return found.withColumn("run", F.coalesce(today, "next")).drop("day", "first_day", "runs", "next")
 
 
+def _without_time() -> Column:
+    """When runs begin to see a call without a usable write time: with its execution, or always."""
+    return F.coalesce("execution_created", F.to_timestamp(F.lit("1970-01-01 00:00:00")))
+
+
 def _with_visible_from(calls: DataFrame, executions: DataFrame) -> DataFrame:
     """Add the columns of a call's execution and ``visible_from``, the moment from which runs see the call."""
-    moment = F.coalesce("created_ts", "execution_created", F.to_timestamp(F.lit("1970-01-01 00:00:00")))
-    return calls.join(executions, _PAIR, "left").withColumn("visible_from", moment)
+    return calls.join(executions, _PAIR, "left").withColumn("visible_from", F.coalesce("created_ts", _without_time()))
+
+
+def _with_creation(executions: DataFrame) -> DataFrame:
+    return executions.select(*_PAIR, F.col("created_at").alias("execution_created"))
 
 
 def assign_runs(calls: DataFrame, executions: DataFrame, runs: DataFrame, lookback_hours: int = LOOKBACK_HOURS
@@ -66,11 +74,14 @@ def assign_runs(calls: DataFrame, executions: DataFrame, runs: DataFrame, lookba
       run that counted them: null for those that every run missed.
     """
     runs = write_and_read(runs.select("tenant", "run_at").distinct(), "runs")
-    created = executions.select(*_PAIR, F.col("created_at").alias("execution_created"))
+    created = _with_creation(executions)
 
     # A tenant's first run with calls takes all that it sees; runs before it leave no state.
-    narrow = _with_visible_from(calls.select(*_PAIR, "created_ts"), created)
-    opened = with_first_run(narrow.groupBy("tenant").agg(F.min("visible_from").alias("visible_from")), runs, "visible_from")
+    # Calls are summed up by execution before they meet the executions, so that few rows move.
+    batches = calls.groupBy(*_PAIR).agg(F.min("created_ts").alias("first_ts"), F.max(F.isnull("created_ts")).alias("untimed"))
+    earliest = F.least("first_ts", F.when(F.col("untimed"), _without_time()))
+    first_seen = batches.join(created, _PAIR, "left").groupBy("tenant").agg(F.min(earliest).alias("visible_from"))
+    opened = with_first_run(first_seen, runs, "visible_from")
     opened = write_and_read(opened.select("tenant", F.col("run.run_at").alias("opened_at")), "opened")
 
     # Later runs take new executions within the lookback. One that is too old when it is first seen stays too old.

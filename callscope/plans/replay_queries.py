@@ -24,13 +24,19 @@ from callscope.sources.store import run_id
 REPAIRED = "-repaired"
 
 
-def _assigned(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return R.assign_runs(S.with_call_fields(t.flat_sessions()), t.executions, t.run_history)
+CALL_TIMES = ["session_id", "tenant", "execution_id", "created_ts"]
+
+
+def _call_times(t: Tables) -> DataFrame:
+    """All that decides which run counts a call."""
+    return S.with_call_fields(t.flat_sessions()).select(*CALL_TIMES)
 
 
 def _rollups(calls: DataFrame) -> DataFrame:
     """Hourly rollup with text keys of what each run added."""
     by = ["added_at"]
+    # The rollup has no campaign, so the names need not move with the calls.
+    calls = calls.withColumn("campaign_name", F.lit(None).cast("string"))
     raw = RU.raw_rollup_of_calls(RU.raw_call_rows(calls, by), by)
     return I.delta_as_text(RU.hourly_rollup_from_raw(raw, by=by), by).withColumn(
         "duration_sec", F.col("duration_sec").cast("double"))
@@ -42,10 +48,12 @@ def run_series(tables: Tables, store: SessionStore) -> DataFrame:
     version = run_id(last.astimezone()) if last else "none"
     if store.done.has(version):
         return store.run_log.read(version)
-    runs, taken, calls = _assigned(tables)
-    calls = write_and_read(calls.where("added_at is not null"), "added-calls")
+    # Calls find their run by ids and times alone; everything else about them moves once, to be summed up.
+    runs, taken, calls = R.assign_runs(write_and_read(_call_times(tables), "call-times"), tables.executions, tables.run_history)
+    counted = store.counted.write(
+        calls.where("added_at is not null").select("session_id", "tenant", "added_at").distinct(), version)
+    calls = S.with_call_fields(tables.flat_sessions()).join(counted.select("session_id", "added_at"), "session_id")
     added = store.run_rollups.write(_rollups(calls), version)
-    store.counted.write(calls.select("session_id", "tenant", "added_at").distinct(), version)
 
     sums = added.groupBy(F.col("company_name").alias("tenant"), F.col("added_at").alias("run_at")).agg(
         *[F.sum(c).cast("long").alias(c) for c in RU.COUNTERS])
@@ -68,7 +76,8 @@ def repair_gaps(tables: Tables, store: SessionStore) -> DataFrame:
     """
     version = store.done.latest()
     counted = store.counted.read(version)
-    missed = _assigned(tables)[2].where("added_at is null").join(counted, "session_id", "left_anti")
+    calls = R.assign_runs(S.with_call_fields(tables.flat_sessions()), tables.executions, tables.run_history)[2]
+    missed = calls.where("added_at is null").join(counted, "session_id", "left_anti")
     missed = write_and_read(missed, "missed-calls")
     if not missed.isEmpty():
         repaired = version + REPAIRED

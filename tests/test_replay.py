@@ -75,6 +75,20 @@ def test_series_equals_plain_replay(spark):
     assert {"full", "executions", "late"} == set(branches.values()) and None in added.values()
 
 
+def test_series_keeps_no_raw_texts(spark, data_root, tmp_path, monkeypatch):
+    kept, write = {}, Q.write_and_read
+
+    def recorded(df, label):
+        kept[label] = set(df.columns)
+        return write(df, label)
+
+    monkeypatch.setattr(Q, "write_and_read", recorded)
+    tables, store = Tables(spark, os.path.join(data_root, "odd")), SessionStore(spark, str(tmp_path))
+    Q.run_series(tables, store)
+    assert kept and not set().union(*kept.values()) & {
+        "created_at", "start_time", "duration", "answer_time", "call_status", "disposition_code", "campaign_name"}
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_series_and_repair_of_tables(spark, data_root, tmp_path, name):
     folder = os.path.join(data_root, name)
