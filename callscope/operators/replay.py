@@ -61,6 +61,13 @@ def _with_creation(executions: DataFrame) -> DataFrame:
     return executions.select(*_PAIR, F.col("created_at").alias("execution_created"))
 
 
+def seen_by_last_run(calls: DataFrame, executions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The calls that the last run of their tenant sees, columns unchanged."""
+    last = runs.groupBy("tenant").agg(F.max("run_at").alias("last_run"))
+    seen = _with_visible_from(calls, _with_creation(executions)).join(last, "tenant").where("visible_from <= last_run")
+    return seen.select(*calls.columns)
+
+
 def assign_runs(calls: DataFrame, executions: DataFrame, runs: DataFrame, lookback_hours: int = LOOKBACK_HOURS
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay a series of runs that starts without state.

@@ -25,6 +25,8 @@ REPAIRED = "-repaired"
 
 
 CALL_TIMES = ["session_id", "tenant", "execution_id", "created_ts"]
+ROLLUP_FIELDS = ["session_id", "tenant", "event_date", "event_hour", "state", "region", "language_detected",
+                 "campaign_flag", "duration_sec", "connected", "outcome"]
 
 
 def _call_times(t: Tables) -> DataFrame:
@@ -76,9 +78,10 @@ def repair_gaps(tables: Tables, store: SessionStore) -> DataFrame:
     """
     version = store.done.latest()
     counted = store.counted.read(version)
-    calls = R.assign_runs(S.with_call_fields(tables.flat_sessions()), tables.executions, tables.run_history)[2]
-    missed = calls.where("added_at is null").join(counted, "session_id", "left_anti")
-    missed = write_and_read(missed, "missed-calls")
+    calls = S.with_call_fields(tables.flat_sessions())
+    calls = calls.select("execution_id", "created_ts", *ROLLUP_FIELDS).join(counted, "session_id", "left_anti")
+    missed = R.seen_by_last_run(calls, tables.executions, tables.run_history)
+    missed = write_and_read(missed.withColumn("added_at", F.lit(None).cast("timestamp")), "missed-calls")
     if not missed.isEmpty():
         repaired = version + REPAIRED
         store.rollup.write(I.merge_rollups(store.rollup.read(version), _rollups(missed)), repaired)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from callscope.operators.replay import assign_runs
+from callscope.operators.replay import assign_runs, seen_by_last_run
 from callscope.plans import replay_queries as Q
 from callscope.plans import session_queries
 from callscope.plans.common import Tables
@@ -75,7 +75,16 @@ def test_series_equals_plain_replay(spark):
     assert {"full", "executions", "late"} == set(branches.values()) and None in added.values()
 
 
-def test_series_keeps_no_raw_texts(spark, data_root, tmp_path, monkeypatch):
+def test_calls_seen_by_the_last_run(spark):
+    calls, executions, runs = made_up_series()
+    found = seen_by_last_run(
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame(executions, "tenant string, execution_id string, created_at timestamp"),
+        spark.createDataFrame(runs, "tenant string, run_at timestamp"))
+    assert found.columns == ["session_id", "tenant", "execution_id", "created_ts"]
+    assert sorted(row.session_id for row in found.collect()) == sorted(replay(calls, executions, runs)[1])
+
+
+def test_series_and_repair_keep_no_raw_texts(spark, data_root, tmp_path, monkeypatch):
     kept, write = {}, Q.write_and_read
 
     def recorded(df, label):
@@ -85,6 +94,7 @@ def test_series_keeps_no_raw_texts(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(Q, "write_and_read", recorded)
     tables, store = Tables(spark, os.path.join(data_root, "odd")), SessionStore(spark, str(tmp_path))
     Q.run_series(tables, store)
+    assert Q.repair_gaps(tables, store).count() > 0
     assert kept and not set().union(*kept.values()) & {
         "created_at", "start_time", "duration", "answer_time", "call_status", "disposition_code", "campaign_name"}
 
