@@ -16,7 +16,8 @@ done only where a pair can still reach the wanted likeness:
    join the same component, and only products between different components
    are left to do. A few such rounds settle large groups of near copies in
    linear time; what is then left is multiplied pair by pair, so that no link
-   between components is lost.
+   between components is lost. Rows too far down in a block to link with even
+   its smallest row leave it first, and so do blocks left with one component.
 
 Overlaps are counted on whole sets and compared in whole numbers.
 
@@ -108,6 +109,15 @@ def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
             .select("one.gram", "doc_id", "n", (F.col("known") - F.col("place")).alias("left")))
 
 
+def _open_rows(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows of blocks with several components, without those that cannot link with the block's smallest row."""
+    blocks = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min("n").alias("least"))
+    blocks = write_and_read(blocks.where("low < high").select("gram", "least"), "mixed-grams")
+    return (rows.join(blocks, "gram").where(F.col("left") * (100 + percent) >= (F.col("n") + F.col("least")) * percent)
+            .drop("least"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose whole sets are alike enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
@@ -130,9 +140,8 @@ def _components_of(sets: DataFrame, percent: int) -> DataFrame:
         else:
             rows = (rare.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-            mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            mixed = write_and_read(mixed.where("low < high").select("gram"), "mixed-grams")
-            rows = write_and_read(rows.join(mixed, "gram"), "open-grams")
+            for _ in range(2):
+                rows = write_and_read(_open_rows(rows, percent), "open-grams")
         if step < STAR_ROUNDS:
             # One row of each block: that with the fewest n-grams of its own, first of all, then of some component.
             order = F.struct(F.xxhash64("component", F.lit(step)) if step else F.lit(0),

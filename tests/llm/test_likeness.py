@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callscope.llm import fingerprints as P
 from callscope.llm.components import connected_components
 from callscope.llm.decontaminate import benchmark_matches, without_benchmark
-from callscope.llm.ngram_join import near_duplicate_components, one_document_per_group
+from callscope.llm.ngram_join import _open_rows, near_duplicate_components, one_document_per_group
 
 
 def near_copies():
@@ -49,6 +49,15 @@ def test_components_equal_brute_force(spark):
     assert near_duplicate_components(table(spark, texts[:0])).count() == 0
 
 
+def test_settled_group_is_not_multiplied_again(spark):
+    """A large group leaves a block when the only other row there cannot link with any of it."""
+    group = [(1, doc, 100, 95, 0) for doc in range(40)] + [(1, 50, 100, 80, 50)]
+    apart = [(2, 60, 100, 90, 60), (2, 61, 104, 100, 61)]
+    rows = spark.createDataFrame(group + apart, "gram long, doc_id long, n long, left int, component long")
+    left = _open_rows(_open_rows(rows, 75), 75).select(rows.columns)
+    assert sorted(map(tuple, left.collect())) == apart
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(edges.union(spark.createDataFrame([(100, 101), (101, 101)], "a long, b long"))).collect()
