@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import timeparse as T
+from callscope.operators import sessions
 from callscope.plans import billing_queries, dashboard_queries, incremental_queries, session_queries
+from callscope.plans.common import Tables
 
 READ_ONLY = [
     (session_queries, "scan_sessions"), (session_queries, "session_created_at"),
@@ -71,3 +73,22 @@ def test_scan_keeps_no_whole_file_in_memory(spark, sf001):
     """Copies are removed only after the shuffle by call."""
     text = plan(session_queries.scan_sessions(spark, sf001))
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(session_id")[1]
+
+
+def longest_method(df) -> int:
+    stages = df._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """A session whose plans are complete before they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("lenient", [False, True])
+def test_call_cleaning_is_compiled(fixed_plans, sf001, lenient):
+    """The JVM only interprets generated methods of more than 8,000 bytes."""
+    assert 0 < longest_method(sessions.clean_sessions(Tables(fixed_plans, sf001).call_sessions, lenient)) <= 8000
