@@ -33,22 +33,13 @@ def ratio(num: Column, den: Column, digits: int, *, scale_by: int = 1,
     s = _FRACTION_DIGITS if fractional else 0
     n = _as_integer(num, s) * F.lit(scale_by * 10**digits).cast(_INT)
     d = _as_integer(den, s)
-    an, ad = F.abs(n), F.abs(d)
-    safe_d = F.when(ad == 0, F.lit(1).cast(_INT)).otherwise(ad)
-    # Decimal division is exact to six places; one correction step makes
-    # the floor exact even when that rounding crossed an integer.
-    q = F.floor(an / safe_d).cast(_INT)
-    r = an - q * safe_d
-    q = F.when(r < 0, q - 1).when(r >= safe_d, q + 1).otherwise(q)
-    r = an - q * safe_d
-    up = (r * 2 > safe_d) | ((r * 2 == safe_d) & (q % 2 == 1))
-    q = q + F.when(up, 1).otherwise(0)
-    sign = F.signum(n) * F.signum(d)
-    value = q.cast("double") * sign / F.lit(float(10**digits))
-    return (
-        F.when(d.isNull() | (d == 0) | n.isNull() | (q == 0), F.lit(0.0))
-        .otherwise(value)
-    )
+    n, d = F.when(d < 0, -n).otherwise(n), F.when(d != 0, F.abs(d))
+    # Without its remainder the division is exact, and rounds down. No step hangs on a
+    # condition, so that generated code computes each once and stays short enough to be compiled.
+    r = F.pmod(n, d)
+    q = ((n - r) / d).cast(_INT)
+    q = q + (r + r + F.abs(q % 2) > d).cast(_INT)
+    return F.coalesce(q.cast("double") / F.lit(float(10**digits)), F.lit(0.0))
 
 
 def pct(num: Column, den: Column, digits: int = 2, **kw) -> Column:

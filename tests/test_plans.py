@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import timeparse as T
-from callscope.operators import sessions
+from callscope.operators import incremental, rollup, sessions
 from callscope.plans import billing_queries, dashboard_queries, incremental_queries, session_queries
 from callscope.plans.common import Tables
+from callscope.sources.rollup_text import export_frame
 
 READ_ONLY = [
     (session_queries, "scan_sessions"), (session_queries, "session_created_at"),
@@ -92,3 +93,9 @@ def fixed_plans(spark):
 def test_call_cleaning_is_compiled(fixed_plans, sf001, lenient):
     """The JVM only interprets generated methods of more than 8,000 bytes."""
     assert 0 < longest_method(sessions.clean_sessions(Tables(fixed_plans, sf001).call_sessions, lenient)) <= 8000
+
+
+def test_rollup_export_is_compiled(fixed_plans, sf001, tmp_path):
+    incremental.stored_as_counters(Tables(fixed_plans, sf001).typed_rollup()).write.parquet(f"{tmp_path}/stored")
+    stored = fixed_plans.read.parquet(f"{tmp_path}/stored")
+    assert 0 < longest_method(export_frame(rollup.rollup_rates(stored))) <= 8000
